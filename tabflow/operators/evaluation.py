@@ -246,45 +246,37 @@ def batch_metrics(df: DataFrame, group: Sequence[str], order: Sequence[str], tim
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are present.
 
-    One aggregation of plain sums: for every unordered pair, over its complete
-    rows, the count and the sums of x, y, x*x, y*y and x*y.  Null when fewer than
-    two rows or a column is constant there; the diagonal is exactly 1 otherwise.
+    Each row is spread into one record per unordered column pair that it has both
+    values of; one grouped aggregation (with a map-side step, so the shuffle holds
+    one row per pair and task) sums count, x, y, x*x, y*y and x*y per pair.  Null
+    when fewer than two rows or a column is constant there; the diagonal is
+    exactly 1 otherwise.
     """
     cols = list(columns)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            x = F.col(a).cast("double")
-            y = F.col(b).cast("double")
-            both = x.isNotNull() & y.isNotNull()
-            tag = f"{i}_{j}"
-            xs, ys = F.when(both, x), F.when(both, y)
-            aggs.append(F.count_if(both).alias(f"n_{tag}"))
-            if a == b:
-                aggs += [F.sum(xs).alias(f"x_{tag}"), F.sum(xs * xs).alias(f"xx_{tag}")]
-            else:
-                aggs += [
-                    F.sum(xs).alias(f"x_{tag}"), F.sum(ys).alias(f"y_{tag}"), F.sum(xs * xs).alias(f"xx_{tag}"),
-                    F.sum(ys * ys).alias(f"yy_{tag}"), F.sum(xs * ys).alias(f"xy_{tag}"),
-                ]
-            pairs.append((a, b, tag))
-    stats = df.agg(*aggs)
-    cells = []
-    for a, b, tag in pairs:
-        n = F.col(f"n_{tag}").cast("double")
-        if a == b:
-            var = n * F.col(f"xx_{tag}") - F.col(f"x_{tag}") * F.col(f"x_{tag}")
-            corr = F.when((n >= 2) & (var > 0), F.lit(1.0))
-        else:
-            sx, sy = F.col(f"x_{tag}"), F.col(f"y_{tag}")
-            vx = n * F.col(f"xx_{tag}") - sx * sx
-            vy = n * F.col(f"yy_{tag}") - sy * sy
-            cov = n * F.col(f"xy_{tag}") - sx * sy
-            value = F.least(F.greatest(cov / F.sqrt(vx * vy), F.lit(-1.0)), F.lit(1.0))
-            corr = F.when((n >= 2) & (vx > 0) & (vy > 0), value)
-        cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("corr")))
-        if a != b:
-            cells.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), corr.alias("corr")))
-    return stats.select(F.inline(F.array(*cells)))
+    pairs = [(a, cols[j]) for i, a in enumerate(cols) for j in range(i, len(cols))]
+    cells = F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs
+    ])
+    spread = df.select(F.inline(cells)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    x, y = F.col("x"), F.col("y")
+    sums = spread.groupBy("a", "b").agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
+        F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"),
+    )
+    n = F.col("n")
+    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
+    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    value = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
+        F.least(F.greatest(cov / F.sqrt(vx * vy), F.lit(-1.0)), F.lit(1.0))
+    )
+    corr = sums.select("a", "b", F.when((n >= 2) & (vx > 0) & (vy > 0), value).alias("corr"))
+    names = df.sparkSession.createDataFrame([(a, b) for a, b in pairs], "a string, b string")
+    # Pairs with no complete row still get a (null) cell.
+    full = names.join(corr, ["a", "b"], "left")
+    both = full.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "corr").unionByName(
+        full.filter(F.col("a") != F.col("b")).select(F.col("b").alias("col_a"), F.col("a").alias("col_b"), "corr")
+    )
+    return both
