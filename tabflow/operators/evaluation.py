@@ -243,40 +243,68 @@ def batch_metrics(df: DataFrame, group: Sequence[str], order: Sequence[str], tim
     )
 
 
+_MOMENTS = "a string, b string, n double, sa double, sb double, saa double, sbb double, sab double"
+
+
+def _partial_moments(columns: list[str]):
+    """Per Arrow batch: pairwise-complete counts and sums for every pair a <= b."""
+    import numpy as np
+    import pandas as pd
+
+    k = len(columns)
+    upper = [(i, j) for i in range(k) for j in range(i, k)]
+
+    def run(batches):
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype="float64", na_value=np.nan)
+            m = (~np.isnan(x)).astype("float64")
+            x0 = np.where(m > 0, x, 0.0)
+            n = m.T @ m
+            s = x0.T @ m
+            ss = (x0 * x0).T @ m
+            sxy = x0.T @ x0
+            yield pd.DataFrame({
+                "a": [columns[i] for i, _ in upper], "b": [columns[j] for _, j in upper],
+                "n": [n[i, j] for i, j in upper], "sa": [s[i, j] for i, j in upper],
+                "sb": [s[j, i] for i, j in upper], "saa": [ss[i, j] for i, j in upper],
+                "sbb": [ss[j, i] for i, j in upper], "sab": [sxy[i, j] for i, j in upper],
+            })
+
+    return run
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are present.
 
-    Each row is spread into one record per unordered column pair that it has both
-    values of; one grouped aggregation (with a map-side step, so the shuffle holds
-    one row per pair and task) sums count, x, y, x*x, y*y and x*y per pair.  Null
-    when fewer than two rows or a column is constant there; the diagonal is
+    Each task reduces its rows to pairwise-complete counts and sums (matrix
+    products over a presence mask, in NumPy inside ``mapInPandas``), so the shuffle
+    carries one small row per column pair and task; one aggregation adds them up.
+    Null when fewer than two rows or a column is constant there; the diagonal is
     exactly 1 otherwise.
     """
     cols = list(columns)
-    pairs = [(a, cols[j]) for i, a in enumerate(cols) for j in range(i, len(cols))]
-    cells = F.array(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for a, b in pairs
-    ])
-    spread = df.select(F.inline(cells)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    x, y = F.col("x"), F.col("y")
-    sums = spread.groupBy("a", "b").agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"),
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    sums = data.mapInPandas(_partial_moments(cols), _MOMENTS).groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")]
     )
     n = F.col("n")
-    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
-    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    vx = n * F.col("saa") - F.col("sa") * F.col("sa")
+    vy = n * F.col("sbb") - F.col("sb") * F.col("sb")
+    cov = n * F.col("sab") - F.col("sa") * F.col("sb")
     value = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
         F.least(F.greatest(cov / F.sqrt(vx * vy), F.lit(-1.0)), F.lit(1.0))
     )
-    corr = sums.select("a", "b", F.when((n >= 2) & (vx > 0) & (vy > 0), value).alias("corr"))
-    names = df.sparkSession.createDataFrame([(a, b) for a, b in pairs], "a string, b string")
-    # Pairs with no complete row still get a (null) cell.
+    # A variance computed from sums can come out a few ulps above 0 for a constant
+    # column; a relative floor treats such a column as constant.
+    tiny = F.lit(1e-12)
+    constant_a = vx <= tiny * n * F.col("saa")
+    constant_b = vy <= tiny * n * F.col("sbb")
+    corr = sums.select(
+        "a", "b", F.when((n >= 2) & ~constant_a & ~constant_b & (vx > 0) & (vy > 0), value).alias("corr")
+    )
+    pairs = [(a, cols[j]) for i, a in enumerate(cols) for j in range(i, len(cols))]
+    names = df.sparkSession.createDataFrame(pairs, "a string, b string")
     full = names.join(corr, ["a", "b"], "left")
-    both = full.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "corr").unionByName(
+    return full.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "corr").unionByName(
         full.filter(F.col("a") != F.col("b")).select(F.col("b").alias("col_a"), F.col("a").alias("col_b"), "corr")
     )
-    return both
