@@ -13,7 +13,7 @@ parameters reach the driver.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -226,4 +226,107 @@ def tune(train: DataFrame, folds: DataFrame, family: str, points: Sequence[dict]
     return out
 
 
-ScoreFn = Callable[[dict], float]
+# Parameter grids of the three families (the solver axis of the linear model has no
+# MLlib counterpart and is dropped; None means unlimited depth).
+GRIDS = {
+    "logistic_regression": {"C": [0.1, 1, 10]},
+    "random_forest": {
+        "n_estimators": [100, 200], "max_depth": [10, 20, None], "min_samples_split": [2, 5],
+        "min_samples_leaf": [1, 2],
+    },
+    "xgboost": {
+        "n_estimators": [100, 200], "max_depth": [3, 6, 9], "learning_rate": [0.01, 0.1],
+        "subsample": [0.8, 1.0], "colsample_bytree": [0.8, 1.0],
+    },
+}
+
+# Search spaces of the guided search: ("choice", values), ("loguniform", low, high),
+# ("uniform", low, high) or ("quniform", low, high, step).
+SPACES = {
+    "logistic_regression": {"C": ("loguniform", 0.001, 10.0), "max_iter": ("quniform", 500, 2000, 500)},
+    "random_forest": {
+        "n_estimators": ("quniform", 100, 500, 100), "max_depth": ("choice", [5, 7, 10, 15, 20]),
+        "min_samples_split": ("quniform", 2, 20, 1), "min_samples_leaf": ("choice", [1, 2, 4, 8]),
+    },
+    "xgboost": {
+        "n_estimators": ("quniform", 100, 500, 100), "max_depth": ("quniform", 3, 8, 1),
+        "learning_rate": ("loguniform", 0.01, 0.3), "subsample": ("uniform", 0.6, 1.0),
+        "colsample_bytree": ("uniform", 0.6, 1.0), "min_child_weight": ("quniform", 1, 7, 1),
+    },
+}
+
+
+def _draw(spec, rng):
+    import math
+
+    kind = spec[0]
+    if kind == "choice":
+        return spec[1][rng.randrange(len(spec[1]))]
+    if kind == "uniform":
+        return rng.uniform(spec[1], spec[2])
+    if kind == "loguniform":
+        return math.exp(rng.uniform(math.log(spec[1]), math.log(spec[2])))
+    if kind == "quniform":
+        low, high, step = spec[1], spec[2], spec[3]
+        return int(round(rng.uniform(low, high) / step) * step)
+    raise ValueError(kind)
+
+
+def _density(value, spec, observed: list, bandwidth: float = 0.25) -> float:
+    """Parzen density of ``value`` under the observed values of one dimension."""
+    import math
+
+    if spec[0] == "choice":
+        counts = sum(1 for v in observed if v == value)
+        return (counts + 1.0) / (len(observed) + len(spec[1]))
+    to_axis = (lambda v: math.log(v)) if spec[0] == "loguniform" else (lambda v: float(v))
+    low, high = to_axis(spec[1]), to_axis(spec[2])
+    width = max(high - low, 1e-12) * bandwidth
+    x = to_axis(value)
+    points = [to_axis(v) for v in observed] + [(low + high) / 2.0]
+    return sum(math.exp(-0.5 * ((x - p) / width) ** 2) for p in points) / (len(points) * width)
+
+
+def guided_candidates(space: dict, trials: list[tuple[dict, float]], rng, n_candidates: int = 24,
+                      gamma: float = 0.25) -> dict:
+    """Next point of a tree-structured Parzen search: the candidate with the best
+    good/bad density ratio, candidates drawn around the good trials."""
+    ranked = sorted(trials, key=lambda t: t[1])
+    n_good = max(1, int(gamma * len(ranked)))
+    good = [p for p, _ in ranked[:n_good]]
+    bad = [p for p, _ in ranked[n_good:]] or good
+    best, best_score = None, None
+    for _ in range(n_candidates):
+        base = good[rng.randrange(len(good))]
+        cand = {k: (base[k] if rng.random() < 0.5 else _draw(spec, rng)) for k, spec in space.items()}
+        score = 1.0
+        for k, spec in space.items():
+            score *= _density(cand[k], spec, [g[k] for g in good]) / _density(cand[k], spec, [b[k] for b in bad])
+        if best_score is None or score > best_score:
+            best, best_score = cand, score
+    return best
+
+
+def guided_search(train: DataFrame, folds: DataFrame, family: str, space: dict, weighting: str | None,
+                  max_evals: int = 50, n_startup: int = 10, seed: int = 42, k: int = 5,
+                  parallelism: int = 4) -> list[tuple[dict, float]]:
+    """Up to ``max_evals`` trials; the first ``n_startup`` are random, later ones are
+    proposed from the losses (negative mean cross-validated AUC) of earlier trials.
+
+    Returns (params, loss) per trial in trial order.  Every trial's fits are
+    distributed jobs; only the small trials table lives on the driver.
+    """
+    import random
+
+    rng = random.Random(seed)
+    trials: list[tuple[dict, float]] = []
+    for i in range(max_evals):
+        if i < n_startup:
+            params = {key: _draw(spec, rng) for key, spec in space.items()}
+        else:
+            params = guided_candidates(space, trials, rng)
+        res = cross_validate(train, folds, Preset(family, params, weighting), k, parallelism)
+        aucs = [r[2] for r in res if r[2] is not None]
+        loss = -(sum(aucs) / len(aucs)) if aucs else float("inf")
+        trials.append((params, loss))
+    return trials

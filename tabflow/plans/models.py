@@ -301,3 +301,45 @@ def holdout_monitoring_job(spark: SparkSession, tables_dir: str, model_name: str
     tracking_dir = _tracking_dir(spark, tables_dir)
     mon.monitoring_metric_points(stamped, "holdout-monitoring").write.mode("append").parquet(f"{tracking_dir}/metrics")
     return batches.select("batch_id", "n", "roc_auc", "precision", "recall", "f1")
+
+
+def grid_search_tuning(spark: SparkSession, tables_dir: str, grids: dict | None = None, k: int = 5,
+                       parallelism: int = 4) -> DataFrame:
+    """Cross-validate every grid point of each family, mark each family's best and refit it.
+
+    One row per (model, params): params as JSON with sorted keys, the mean
+    cross-validated AUC, and is_best for exactly one row per model (ties to the
+    first point in grid order).  Each family's best is refitted on all training rows
+    and stored as a model of its own run.
+    """
+    grids = grids or training.GRIDS
+    train = split_frame(spark, tables_dir).filter(F.col("split") == "train").drop("split").cache()
+    folds = sampling.stratified_folds(train.select("customerID", "churn"), k=k).cache()
+    rows = []
+    for family, grid in grids.items():
+        weighting = training.BASELINE_PRESETS[family].weighting
+        results = training.tune(train, folds, family, training.grid_points(grid), weighting, k, parallelism)
+        best = max(range(len(results)), key=lambda i: (results[i][1], -i))
+        for i, (params, auc) in enumerate(results):
+            rows.append((family, training.params_json(params), float(auc), i == best))
+        params = results[best][0]
+        model = training.fit_model(train, training.Preset(family, params, weighting))
+        model.write().overwrite().save(f"{model_root(spark)}/{run_id(tables_dir, family, 'grid')}")
+    return spark.createDataFrame(rows, "model string, params string, mean_cv_auc double, is_best boolean")
+
+
+def tpe_search_tuning(spark: SparkSession, tables_dir: str, max_evals: int = 50, k: int = 5,
+                      spaces: dict | None = None, seed: int = 42) -> DataFrame:
+    """Guided search of each family's space; one row per trial with its parameters and loss."""
+    spaces = spaces or training.SPACES
+    train = split_frame(spark, tables_dir).filter(F.col("split") == "train").drop("split").cache()
+    folds = sampling.stratified_folds(train.select("customerID", "churn"), k=k).cache()
+    rows = []
+    for family, space in spaces.items():
+        weighting = training.BASELINE_PRESETS[family].weighting
+        trials = training.guided_search(train, folds, family, space, weighting, max_evals, seed=seed, k=k)
+        best = min(range(len(trials)), key=lambda i: (trials[i][1], i))
+        for i, (params, loss) in enumerate(trials):
+            rows.append((family, i, training.params_json(params), -loss, loss, i == best))
+    return spark.createDataFrame(
+        rows, "model string, trial int, params string, mean_cv_auc double, loss double, is_best boolean")
