@@ -170,3 +170,14 @@ def test_gate_fails_on_threshold_missing_and_nan(spark):
                               "run_uuid string, key string, value double, step bigint, timestamp bigint")
     got = {r.run_uuid: r.passed for r in tracking.validate_runs(runs, m).collect()}
     assert got == {"a": False, "b": False, "c": False, "d": True}
+
+
+def test_logging_batches_twice_adds_nothing(spark, sf0001, tmp_path):
+    from tabflow.plans import monitoring as jobs
+
+    store = str(tmp_path / "points")
+    first = jobs.log_batch_metrics_to_run(spark, sf0001, store=store)
+    assert first.columns == ["run_uuid", "key", "value", "step", "timestamp"]
+    n = spark.read.parquet(store).count()
+    jobs.log_batch_metrics_to_run(spark, sf0001, store=store)
+    assert spark.read.parquet(store).count() == n == first.count()
