@@ -6,7 +6,6 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabflow.operators import tracking as trk
 from tabflow.sources.tables import read_table

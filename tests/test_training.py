@@ -1,6 +1,5 @@
 """Model invariants: exact logistic optimum, held-out quality, save and load."""
 
-import os
 
 import numpy as np
 import pytest
