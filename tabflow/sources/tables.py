@@ -18,6 +18,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Customer extracts from CSV files with a header row, read with the declared schema.
+
+    No type inference: TotalCharges stays text until it is parsed, and a malformed
+    row gives nulls in the fields it breaks rather than failing the read.
+    """
+    from tabflow.sources.schemas import SUBSCRIBERS
+
+    return spark.read.csv(path, header=True, schema=SUBSCRIBERS, mode="PERMISSIVE")
+
+
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One stored table as a file stream: new files are new rows.
 
