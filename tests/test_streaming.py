@@ -39,3 +39,32 @@ def test_monitor_stream_equals_batch_and_logs_each_batch_once(spark, sf001):
     lines = spark.read.text(f"{state}/metric_log")
     full = out.filter("n = 100").count()
     assert lines.count() == full
+
+
+def _split_tables(spark, source, target, names, parts=4):
+    """Copy tables as several files each, split by a row hash, so rows arrive out of time order."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tabflow.sources.tables import read_table
+
+    os.makedirs(target, exist_ok=True)
+    for name in names:
+        df = read_table(spark, source, name)
+        (df.withColumn("__part", F.abs(F.xxhash64(*df.columns)) % parts).repartition(parts, "__part")
+         .drop("__part").write.parquet(f"{target}/{name}.parquet"))
+
+
+def test_streams_over_several_batches_equal_batch(spark, sf001, tmp_path):
+    tables = str(tmp_path / "tables")
+    _split_tables(spark, sf001, tables, ["prediction_log", "outcomes", "subscribers", "stage_requests",
+                                         "model_versions"])
+    monitor = jobs.stream_monitor_predictions(spark, tables, str(tmp_path / "m"), files_per_trigger=1)
+    _same(monitor, predictions.batch_metrics(spark, sf001))
+    upsert = jobs.stream_upsert_subscribers(spark, tables, str(tmp_path / "u"), files_per_trigger=1)
+    _same(upsert, customers.current_subscribers(spark, sf001))
+    reg = jobs.stream_registry_updates(spark, tables, str(tmp_path / "r"), files_per_trigger=1)
+    _same(reg, registry.transition_stage(spark, sf001))
+    assert len([p for p in __import__("os").listdir(str(tmp_path / "m" / "events"))
+                if p.startswith("batch_id=")]) >= 2
