@@ -89,9 +89,10 @@ def churn_training_run(spark: SparkSession, tables_dir: str, families=tuple(trai
     """Train, evaluate, record, store and register the three baseline classifiers.
 
     One held-out split; preprocessing fitted on the training rows.  For each family
-    the job logs a run (params, metrics, tags), saves the fitted pipeline, writes
-    its feature importance and confusion matrix as run artifacts and registers a
-    new model version.  Families are fitted concurrently.
+    the job fits the pipeline, saves it under the run's id (a run over the same
+    tables replaces its models), logs the run (params, metrics, tags), writes its
+    feature importance and confusion matrix as run artifacts and registers the run
+    as a model version once.  Families are fitted concurrently.
     """
     split = split_frame(spark, tables_dir)
     train = split.filter(F.col("split") == "train")
@@ -104,11 +105,8 @@ def churn_training_run(spark: SparkSession, tables_dir: str, families=tuple(trai
         rid = run_id(tables_dir, family)
         path = f"{root}/{rid}"
         start = int(time.time() * 1000)
-        if path_exists(spark, f"{path}/metadata"):
-            model = PipelineModel.load(path)
-        else:
-            model = training.fit_model(train, training.BASELINE_PRESETS[family])
-            model.write().overwrite().save(path)
+        model = training.fit_model(train, training.BASELINE_PRESETS[family])
+        model.write().overwrite().save(path)
         scored = training.positive_probability(model, test, ["customerID", "churn"]).withColumnRenamed("churn", "label")
         metrics = ev.evaluate(scored.withColumn("model", F.lit(family)), ["model"], small_groups=False).first()
         conf = ev.confusion_matrix(scored.withColumn("model", F.lit(family)), ["model"])
