@@ -32,6 +32,8 @@ def build_session(app_name: str = "tabflow", master: str | None = None, **conf:
         # Constraint propagation is exponential in wide projections of CASE
         # expressions such as the validation checks; the plans here do not need it.
         "spark.sql.constraintPropagation.enabled": "false",
+        # Checkpoint files of intermediate results are removed once unreferenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():
