@@ -145,10 +145,25 @@ def with_weights(df: DataFrame, weighting: str | None) -> DataFrame:
     return df.withColumn("weight", F.lit(1.0))
 
 
+def sized_for_fitting(df: DataFrame, rows: int, rows_per_partition: int = 10_000) -> DataFrame:
+    """Spread rows over about one partition per ``rows_per_partition``, at most one per core.
+
+    Iterative learners run one Spark job per pass (per round and tree level for
+    boosting), and every job schedules one task per partition, so a small training
+    set left in hundreds of shuffle partitions spends its time scheduling.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    target = max(1, min(cores, -(-rows // rows_per_partition)))
+    if df.rdd.getNumPartitions() == target:
+        return df
+    return df.repartition(target)
+
+
 def fit_model(train: DataFrame, preset: Preset) -> PipelineModel:
     """Fit preprocessing and the classifier on labelled rows; return the whole pipeline."""
     prep = fit_preprocessing(train)
     data = with_weights(train, preset.weighting).withColumn("label", F.col("churn").cast("double"))
+    data = sized_for_fitting(data, data.count()).cache()
     weight_sum = data.agg(F.sum("weight")).first()[0] if preset.family == "logistic_regression" else None
     pipeline = Pipeline(stages=[*prep.stages(), preset.estimator(weight_sum)])
     return pipeline.fit(data)
