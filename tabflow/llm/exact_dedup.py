@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tabflow.llm.storage import stored, without
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-#: Copies of one text are compared in up to so many tasks before they meet.
+#: A hash with over this share of all rows has its texts compared in SPREAD parts first.
+HOT_SHARE = 0.01
 SPREAD = 16
 
 
@@ -41,13 +42,16 @@ def duplicate_groups(docs: DataFrame, hashed: Callable[[Column], Column] = conte
     )
     sha = F.unhex(F.sha2("t", 256)).alias("sha")
     rows = stored(texts.select("doc_id", "hash", sha), "content-hashes")
-    repeated = stored(rows.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
-    # The part number keeps a hash that very many rows share from meeting in one task
-    # with all its texts; each part passes on every distinct text once.
-    parts = repeated.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    repeated = stored(rows.groupBy("hash").count().where("count > 1"), "repeated-hashes")
+    # At most 1 / HOT_SHARE hashes can be hot.  Their parts keep the texts of very many
+    # copies from meeting in one task; each part passes on every distinct text once.
+    hot = [bytes(r["hash"]) for r in repeated.where(F.col("count") > max(rows.count() * HOT_SHARE, 100)).collect()]
+    is_hot = F.col("hash").isin(hot) if hot else F.lit(False)
+    last_part = F.when(is_hot, F.lit(SPREAD - 1)).otherwise(F.lit(0))
+    parts = stored(repeated.select("hash", F.explode(F.sequence(F.lit(0), last_part)).alias("part")), "hash-parts")
     first = F.min(F.struct((-F.col("size")).alias("size"), F.col("doc_id").isNull().alias("none"), "doc_id"))
     groups = (
-        texts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
+        texts.withColumn("part", F.when(is_hot, F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")).otherwise(F.lit(0)))
         .join(parts, ["hash", "part"], "left_semi")
         .groupBy("hash", "t")
         .agg(F.count(F.lit(1)).alias("n"), first.alias("first"))

@@ -77,16 +77,15 @@ def _domain(host: Column) -> Column:
     return F.when(two.isin(*TWO_LABEL_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(two)
 
 
-def _shrunk(level: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
-    """``level`` (bad, n and its parent's name) with the posterior ``a`` and ``b`` of its share.
+def _shrunk(level: DataFrame) -> DataFrame:
+    """``level`` (name, n, bad, and its parent's ``mean``) with ``a`` and ``b`` of its posterior.
 
     The prior has the parent's mean.  Its weight w comes from the level as a whole: with
     n_i pages and share p_i, the squared distances from the parent's mean m are expected
     to sum to  sum m(1-m) (1 + (n_i - 1) / (w + 1)) / n_i.
     """
-    joined = level.join(parents.select(F.col("name").alias(parent), F.expr("a / (a + b)").alias("mean")), parent)
     spread = F.expr("mean * (1 - mean)")
-    seen, chance, more = joined.where("n > 0").agg(
+    seen, chance, more = level.where("n > 0").agg(
         F.sum(F.pow(F.col("bad") / F.col("n") - F.col("mean"), 2)),
         F.sum(spread / F.col("n")),
         F.sum(spread * (F.col("n") - 1) / F.col("n")),
@@ -94,9 +93,9 @@ def _shrunk(level: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
     share = min(max((seen - chance) / more if more else 0.0, 1e-4), 0.5)  # 1 / (w + 1)
     weight = 1 / share - 1
     return (
-        joined.withColumn("a", weight * F.col("mean") + F.col("bad"))
+        level.withColumn("a", weight * F.col("mean") + F.col("bad"))
         .withColumn("b", weight * (1 - F.col("mean")) + F.col("n") - F.col("bad"))
-        .drop("mean", parent)
+        .drop("mean")
     )
 
 
@@ -112,12 +111,14 @@ def host_reputation(outcomes: DataFrame, sureness: float = 1.645) -> DataFrame:
     def level(name: str, *parent: str) -> DataFrame:
         return hosts.groupBy(F.col(name).alias("name"), *parent).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
 
-    everything = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).select(
-        F.lit("all").alias("name"), (F.coalesce("bad", F.lit(0)) + 1).alias("a"), (F.coalesce(F.col("n") - F.col("bad"), F.lit(0)) + 1).alias("b")
-    )
-    suffixes = stored(_shrunk(level("suffix").withColumn("everything", F.lit("all")), everything, "everything"), "suffixes")
-    domains = stored(_shrunk(level("domain", "suffix"), suffixes, "suffix"), "domains")
-    own = _shrunk(level("host", "domain"), domains, "domain")
+    def below(name: str, parents: DataFrame, parent: str) -> DataFrame:
+        means = parents.select(F.col("name").alias(parent), F.expr("a / (a + b)").alias("mean"))
+        return level(name, parent).join(means, parent).drop(parent)
+
+    n, bad = hosts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0))).first()
+    suffixes = stored(_shrunk(level("suffix").withColumn("mean", F.lit((bad + 1) / (n + 2)))), "suffixes")
+    domains = stored(_shrunk(below("domain", suffixes, "suffix")), "domains")
+    own = _shrunk(below("host", domains, "domain"))
     share = F.col("a") / (F.col("a") + F.col("b"))
     deviation = F.sqrt(share * (1 - share) / (F.col("a") + F.col("b") + 1))
     return own.select(

@@ -9,8 +9,9 @@ rank among the pieces of that length.
 
 from __future__ import annotations
 
-import unicodedata
+import struct
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ class WordTokenizer:
     into letters, digits and signs first, which repeat far more often than whole words.
     """
 
-    LIMIT = 300_000
+    LIMIT = 500_000
     PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
     PLAIN = regex.compile(r"[\x21-\x7E\xA1-\xFF]+")
 
@@ -40,18 +41,26 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[str, bytes] = {"": b""}
         self.parts: dict[str, bytes] = {}
+        # The vocabulary spells bytes as characters: visible ones as themselves, the
+        # others as the characters from 256 on.
+        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        hidden = [b for b in range(256) if b not in visible]
+        self.spelling = {b: b for b in visible} | {b: 256 + i for i, b in enumerate(hidden)}
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _part(self, part: str) -> bytes:
+        spelt = part.encode("utf-8").decode("latin-1").translate(self.spelling)
+        ids = [token.id for token in self.tokenizer.model.tokenize(spelt)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes:
-        if "<|" in word or not self.PLAIN.fullmatch(word) or not unicodedata.is_normalized("NFC", word):
-            return self._ids(word)
+        if "<|" in word or not self.PLAIN.fullmatch(word):
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
         out = b""
         for part in self.PARTS.findall(word.lower()):
             ids = self.parts.get(part)
             if ids is None:
-                ids = self.parts[part] = self._ids(part)
+                ids = self.parts[part] = self._part(part)
             out += ids
         return out
 
@@ -68,6 +77,12 @@ class WordTokenizer:
         return b"".join([known[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer a process, so that later tasks find the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) -> DataFrame:
     """(doc_id, piece, start, length, tokens) of every row of ``docs``.
 
@@ -77,7 +92,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096)
     """
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             rows = []
