@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.columns import safe_ratio
 from tabflow.operators.ranks import row_numbers, running_sums
+from tabflow.session import storage_root
 
 _DEC = "decimal(38,0)"
 
@@ -40,14 +41,15 @@ def labelled_predictions(predictions: DataFrame, outcomes: DataFrame) -> DataFra
     """Predictions with a usable probability, one per prediction_id, joined to labels.
 
     The join is many predictions to one label per customer.  A customer scored very
-    often makes a skewed key; adaptive execution splits that partition of the
-    prediction side and replicates the single matching label row.
+    often makes a skewed key.  The labels are checkpointed first: adaptive execution
+    splits a skewed side only if neither side brings its partitioning from below.
     """
     preds = (
         predictions.dropDuplicates(["prediction_id"])
         .filter(F.col("probability").isNotNull() & ~F.isnan("probability"))
     )
-    return preds.join(outcome_labels(outcomes), on="customer_id", how="inner")
+    storage_root(outcomes.sparkSession)
+    return preds.join(outcome_labels(outcomes).checkpoint(), on="customer_id", how="inner")
 
 
 def decide(probability: Column | str, threshold: float = 0.5) -> dict[str, Column]:

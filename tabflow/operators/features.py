@@ -7,7 +7,7 @@ values as literals, so it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -17,28 +17,15 @@ from tabflow.functions.columns import nan_to_null
 from tabflow.functions.vocabulary import LEVELS, TEXT_FEATURES
 
 
-def fit_vocabulary(df: DataFrame, columns: Sequence[str], max_levels: int = 10_000) -> dict[str, list[str]]:
-    """Distinct non-null values of each column, sorted by code point.
+def fit_vocabulary(df: DataFrame, columns: Sequence[str], levels: Mapping[str, Sequence[str]] = LEVELS) -> dict[str, list[str]]:
+    """The declared ``levels`` of each column that occur in ``df``, sorted by code point.
 
-    One pass: the columns are unpivoted to (column, value) and reduced with a
-    partial aggregation.  More than ``max_levels`` values in total is an error, since
-    a vocabulary that size is not a categorical feature.
+    Validation admits no other values, so one aggregation of a flag for each level finds
+    them, whatever the number of rows.
     """
-    pairs = (
-        df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns
-        ])).alias("p"))
-        .select("p.c", "p.v")
-        .filter(F.col("v").isNotNull())
-        .distinct()
-    )
-    rows = pairs.limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"more than {max_levels} distinct levels in {list(columns)}")
-    vocab: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
-        vocab[r["c"]].append(r["v"])
-    return {c: sorted(v) for c, v in vocab.items()}
+    flags = [F.max(F.col(c) == v).alias(f"{c}_{i}") for c in columns for i, v in enumerate(levels[c])]
+    seen = df.agg(*flags).first()
+    return {c: sorted(v for i, v in enumerate(levels[c]) if seen[f"{c}_{i}"]) for c in columns}
 
 
 def label_encode(df: DataFrame, vocabulary: dict[str, list[str]]) -> DataFrame:

@@ -113,11 +113,13 @@ def transition_stage(versions: DataFrame, requests: DataFrame) -> DataFrame:
     events = archivers.select("name", F.lit(None).cast("int").alias("version"), "__stage", "__t", "__event", "__at")
     # At an equal time the request sorts before the version row: it is the version's
     # own last request, which never archives the version it promotes.
-    w = Window.partitionBy("name", "__stage").orderBy(F.col("__t").asc_nulls_first(), F.col("__event").desc()).rowsBetween(
-        1, Window.unboundedFollowing
+    # The first request after a row is the last one before it in reverse order, which a
+    # running frame finds in one pass.
+    w = Window.partitionBy("name", "__stage").orderBy(F.col("__t").desc_nulls_last(), F.col("__event").asc()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
     nxt = mine.unionByName(events).withColumn(
-        "__archived_at", F.first(F.when(F.col("__event"), F.col("__at")), ignorenulls=True).over(w)
+        "__archived_at", F.last(F.when(F.col("__event"), F.col("__at")), ignorenulls=True).over(w)
     ).filter(~F.col("__event")).select("name", "version", "__archived_at")
     joined = state.join(nxt, ["name", "version"], "left")
     archived = F.col("__archived_at").isNotNull() & F.col("__stage").isin("Staging", "Production")
@@ -155,14 +157,24 @@ def default_rollback_targets(versions: DataFrame) -> DataFrame:
     return candidates.groupBy("name").agg(F.max("version").alias("version"))
 
 
+def _make_champions(versions: DataFrame, champions: DataFrame) -> DataFrame:
+    """Changes that put one (name, version) per name in Production and archive the others there."""
+    others = versions.filter(F.col("current_stage") == "Production").join(
+        champions.select("name", F.col("version").alias("__new")), "name"
+    ).filter(F.col("version") != F.col("__new"))
+    return champions.select("name", "version", F.lit("Production").alias("new_stage")).unionByName(
+        others.select("name", "version", F.lit("Archived").alias("new_stage"))
+    )
+
+
 def rollback(versions: DataFrame, targets: DataFrame, now_ms: int) -> DataFrame:
-    """Targets (name, version) go to Production; other Production versions of the name are archived."""
+    """Targets (name, version) go to Production; other Production versions of the name are archived.
+
+    Of several targets of one name, the highest existing version counts.
+    """
     real = targets.join(versions.select("name", "version"), ["name", "version"], "left_semi")
-    to_prod = real.select("name", "version", F.lit("Production").alias("new_stage"))
-    others = versions.filter(F.col("current_stage") == "Production").join(
-        real.select("name", F.col("version").alias("__target")), "name"
-    ).filter(F.col("version") != F.col("__target")).select("name", "version", F.lit("Archived").alias("new_stage"))
-    return set_stages(versions, to_prod.unionByName(others), now_ms)
+    chosen = real.groupBy("name").agg(F.max("version").alias("version"))
+    return set_stages(versions, _make_champions(versions, chosen), now_ms)
 
 
 def promote(versions: DataFrame, candidates: DataFrame, now_ms: int) -> DataFrame:
@@ -170,16 +182,13 @@ def promote(versions: DataFrame, candidates: DataFrame, now_ms: int) -> DataFram
 
     ``candidates`` holds (name, version, passed) for versions just registered.  A
     passing version goes to Production and every other Production version of its
-    name is archived; a failing one alone is archived.
+    name is archived; a failing one alone is archived.  Of several passing versions of
+    one name, the highest goes to Production and the others are archived.
     """
-    own = candidates.select(
-        "name", "version", F.when(F.col("passed"), "Production").otherwise("Archived").alias("new_stage")
-    )
-    winners = candidates.filter(F.col("passed")).select("name", F.col("version").alias("__new"))
-    demoted = versions.filter(F.col("current_stage") == "Production").join(winners, "name").filter(
-        F.col("version") != F.col("__new")
-    ).select("name", "version", F.lit("Archived").alias("new_stage"))
-    return set_stages(versions, own.unionByName(demoted), now_ms)
+    champions = candidates.filter("passed").groupBy("name").agg(F.max("version").alias("version"))
+    changes = _make_champions(versions, champions)
+    archived = candidates.select("name", "version").distinct().join(changes, ["name", "version"], "left_anti")
+    return set_stages(versions, changes.unionByName(archived.withColumn("new_stage", F.lit("Archived"))), now_ms)
 
 
 def pairs_frame(spark, pairs: Sequence[tuple[str, str]]) -> DataFrame:

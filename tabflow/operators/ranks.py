@@ -21,6 +21,8 @@ also survives the loss of an executor.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +38,14 @@ def _order_exprs(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def _with_offsets(ranged: DataFrame, offsets: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each row with the offsets of its partition and group, null groups included."""
+    keys = [_PID, *group]
+    named = offsets.withColumnsRenamed({k: f"__key_{k}" for k in keys})
+    match = reduce(and_, [ranged[k].eqNullSafe(named[f"__key_{k}"]) for k in keys])
+    return ranged.join(named, match).drop(*[f"__key_{k}" for k in keys])
+
+
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions
@@ -76,7 +86,7 @@ def row_numbers(
         _PID, *group, "__start", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
     )
     return (
-        ranged.join(offsets, on=[_PID, *group], how="inner")
+        _with_offsets(ranged, offsets, group)
         .withColumn(out, F.col("__offset") + F.col(_LOCAL) - F.col("__start"))
         .drop(_PID, _LOCAL, "__start", "__offset")
     )
@@ -111,7 +121,7 @@ def running_sums(
     local = ranged.select(
         "*", *[F.coalesce(F.sum(v).over(inside), F.lit(0)).alias(f"__l_{v}") for v in values]
     )
-    joined = local.join(offsets, on=[_PID, *group], how="inner")
+    joined = _with_offsets(local, offsets, group)
     return joined.select(
         *[c for c in df.columns],
         *[(F.col(f"__o_{v}") + F.col(f"__l_{v}")).alias(f"{v}{suffix}") for v in values],

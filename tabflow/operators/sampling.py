@@ -72,13 +72,11 @@ def stratified_folds(df: DataFrame, key: str = "customerID", label: str = "churn
     return ranked.withColumn(out, (F.col("__r") % k).cast("int")).drop("__h", "__r")
 
 
-def bootstrap_sample(df: DataFrame, n: int = 100, key: str = "customerID", seed: int = 42,
-                     broadcast_limit: int = 1_000_000) -> DataFrame:
+def bootstrap_sample(df: DataFrame, n: int = 100, key: str = "customerID", seed: int = 42) -> DataFrame:
     """Exactly ``n`` rows drawn uniformly with replacement: ``sample_id`` and the drawn row.
 
     Rows are numbered in hash order; draw i picks row floor(u_i * N) with u_i a keyed
-    uniform.  The draws table is broadcast only when ``n`` is at most
-    ``broadcast_limit``; otherwise both sides are shuffled on the row number.
+    uniform.
     """
     total = df.count()
     if total == 0:
@@ -94,8 +92,6 @@ def bootstrap_sample(df: DataFrame, n: int = 100, key: str = "customerID", seed:
             F.lit(total - 1),
         ).alias("__row"),
     )
-    if n <= broadcast_limit:
-        draws = F.broadcast(draws)
     return draws.join(numbered, on="__row", how="inner").drop("__row")
 
 

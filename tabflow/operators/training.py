@@ -208,7 +208,7 @@ def cross_validate(train: DataFrame, folds: DataFrame, preset: Preset, k: int =
         held = data.filter(F.col("fold") == fold)
         model = fit_model(fit_rows, preset)
         scored = positive_probability(model, held, ["customerID", "churn"]).withColumnRenamed("churn", "label")
-        row = roc_auc(scored.withColumn("g", F.lit(0)), ["g"], small_groups=True).first()
+        row = roc_auc(scored.withColumn("g", F.lit(0)), ["g"]).first()
         n = held.count()
         return fold, n, (row["roc_auc"] if row else None)
 

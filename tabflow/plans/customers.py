@@ -111,14 +111,14 @@ def impute_mean_total_charges(spark: SparkSession, tables_dir: str) -> DataFrame
 def map_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn text to 1 (Yes) and 0 (No), anything else null."""
     return raw_subscribers(spark, tables_dir).select(
-        "customerID", "extracted_at", "Churn", map_label("Churn").alias("churn")
+        "customerID", "extracted_at", "Churn", map_label("Churn").alias("churn_flag")
     )
 
 
 def flag_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn text to 1 for Yes and 0 for anything else."""
     return raw_subscribers(spark, tables_dir).select(
-        "customerID", "extracted_at", "Churn", flag_label("Churn").alias("churn")
+        "customerID", "extracted_at", "Churn", flag_label("Churn").alias("churn_flag")
     )
 
 

@@ -21,7 +21,7 @@ from tabflow.operators import evaluation as ev
 from tabflow.operators import features, lifecycle, sampling, training
 from tabflow.plans import customers
 from tabflow.session import job_dir, storage_root
-from tabflow.sources.tables import latest_snapshot, path_exists, read_table, write_snapshot
+from tabflow.sources.tables import latest_snapshot, path_exists, publish, read_table, write_snapshot
 
 REGISTERED_NAMES = {
     "logistic_regression": "churn_logistic_regression",
@@ -223,7 +223,7 @@ def load_registered(spark: SparkSession, source: str) -> PipelineModel:
 def batch_score_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every current subscriber with each Production model; decide churn or stay.
 
-    Each Production version is loaded once.  A model that fails to load gives its
+    The scored table is written as a new snapshot.  Each Production version is loaded once.  A model that fails to load gives its
     rows with a null probability and the error; if none loads the job fails.
     """
     trained_models(spark, tables_dir)
@@ -248,10 +248,11 @@ def batch_score_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     d = ev.decide("probability")
-    return out.select(
+    scored = out.select(
         "customerID", "model_name", "model_version", "probability",
         d["prediction"].alias("prediction"), d["label"].alias("label"), d["percent"].alias("percent"), "error",
     )
+    return publish(scored, tables_dir, "scored_subscribers")
 
 
 def holdout_dir(spark: SparkSession, tables_dir: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabflow.operators import lifecycle as lc
 from tabflow.operators import tracking as trk
-from tabflow.sources.tables import read_table
+from tabflow.sources.tables import publish, read_table
 
 FAMILY_EXPERIMENTS = ["churn_logistic_regression", "churn_random_forest", "churn_xgboost"]
 DEFAULT_PAIRS = [(n, n) for n in FAMILY_EXPERIMENTS]
@@ -66,7 +66,7 @@ def register_versions(spark: SparkSession, tables_dir: str, pairs: Sequence[tupl
     requests = best.filter(F.col("run_uuid").isNotNull()).select(
         F.col("model_name").alias("name"), "run_uuid", "start_time"
     )
-    return lc.register_versions(versions, requests, _now(now_ms))
+    return publish(lc.register_versions(versions, requests, _now(now_ms)), tables_dir, "model_versions")
 
 
 def validated_candidates(spark: SparkSession, tables_dir: str, pairs: Sequence[tuple[str, str]], gate: float,
@@ -103,7 +103,7 @@ def promote_best_models(spark: SparkSession, tables_dir: str, pairs: Sequence[tu
     candidates = outcome.filter(F.col("version").isNotNull()).select(
         F.col("model_name").alias("name"), "version", (F.col("outcome") == "SUCCESS").alias("passed")
     )
-    return lc.promote(registered, candidates, now)
+    return publish(lc.promote(registered, candidates, now), tables_dir, "model_versions")
 
 
 def promotion_report(spark: SparkSession, tables_dir: str, pairs: Sequence[tuple[str, str]] = DEFAULT_PAIRS,
@@ -121,9 +121,8 @@ def promotion_report(spark: SparkSession, tables_dir: str, pairs: Sequence[tuple
 
 def transition_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next registry after applying the stored stage requests in order."""
-    return lc.transition_stage(
-        read_table(spark, tables_dir, "model_versions"), read_table(spark, tables_dir, "stage_requests")
-    )
+    versions, requests = (read_table(spark, tables_dir, n) for n in ("model_versions", "stage_requests"))
+    return publish(lc.transition_stage(versions, requests), tables_dir, "model_versions")
 
 
 def rollback(spark: SparkSession, tables_dir: str, targets: Sequence[tuple[str, int]] | None = None,
@@ -134,4 +133,4 @@ def rollback(spark: SparkSession, tables_dir: str, targets: Sequence[tuple[str,
         lc.default_rollback_targets(versions) if targets is None
         else spark.createDataFrame(list(targets), "name string, version int")
     )
-    return lc.rollback(versions, chosen, _now(now_ms))
+    return publish(lc.rollback(versions, chosen, _now(now_ms)), tables_dir, "model_versions")

@@ -42,7 +42,7 @@ flagged AS (
 ),
 checked AS (
   SELECT request_id, received_at,
-    list_sort(list_filter([CASE WHEN NOT obj THEN 'malformed' END, CASE WHEN m_SeniorCitizen THEN 'missing:SeniorCitizen' END, CASE WHEN b_SeniorCitizen THEN 'type:SeniorCitizen' END, CASE WHEN SeniorCitizen < 0 THEN 'range:SeniorCitizen' END, CASE WHEN m_tenure THEN 'missing:tenure' END, CASE WHEN b_tenure THEN 'type:tenure' END, CASE WHEN tenure < 0 THEN 'range:tenure' END, CASE WHEN m_MonthlyCharges THEN 'missing:MonthlyCharges' END, CASE WHEN b_MonthlyCharges THEN 'type:MonthlyCharges' END, CASE WHEN MonthlyCharges < 0 THEN 'range:MonthlyCharges' END, CASE WHEN m_TotalCharges THEN 'missing:TotalCharges' END, CASE WHEN b_TotalCharges THEN 'type:TotalCharges' END, CASE WHEN TotalCharges < 0 THEN 'range:TotalCharges' END, CASE WHEN m_gender THEN 'missing:gender' END, CASE WHEN b_gender THEN 'type:gender' END, CASE WHEN gender IS NOT NULL AND gender NOT IN ('Female', 'Male') THEN 'level:gender' END, CASE WHEN m_Partner THEN 'missing:Partner' END, CASE WHEN b_Partner THEN 'type:Partner' END, CASE WHEN Partner IS NOT NULL AND Partner NOT IN ('No', 'Yes') THEN 'level:Partner' END, CASE WHEN m_Dependents THEN 'missing:Dependents' END, CASE WHEN b_Dependents THEN 'type:Dependents' END, CASE WHEN Dependents IS NOT NULL AND Dependents NOT IN ('No', 'Yes') THEN 'level:Dependents' END, CASE WHEN m_PhoneService THEN 'missing:PhoneService' END, CASE WHEN b_PhoneService THEN 'type:PhoneService' END, CASE WHEN PhoneService IS NOT NULL AND PhoneService NOT IN ('No', 'Yes') THEN 'level:PhoneService' END, CASE WHEN m_MultipleLines THEN 'missing:MultipleLines' END, CASE WHEN b_MultipleLines THEN 'type:MultipleLines' END, CASE WHEN MultipleLines IS NOT NULL AND MultipleLines NOT IN ('No', 'No phone service', 'Yes') THEN 'level:MultipleLines' END, CASE WHEN m_InternetService THEN 'missing:InternetService' END, CASE WHEN b_InternetService THEN 'type:InternetService' END, CASE WHEN InternetService IS NOT NULL AND InternetService NOT IN ('DSL', 'Fiber optic', 'No') THEN 'level:InternetService' END, CASE WHEN m_OnlineSecurity THEN 'missing:OnlineSecurity' END, CASE WHEN b_OnlineSecurity THEN 'type:OnlineSecurity' END, CASE WHEN OnlineSecurity IS NOT NULL AND OnlineSecurity NOT IN ('No', 'No internet service', 'Yes') THEN 'level:OnlineSecurity' END, CASE WHEN m_OnlineBackup THEN 'missing:OnlineBackup' END, CASE WHEN b_OnlineBackup THEN 'type:OnlineBackup' END, CASE WHEN OnlineBackup IS NOT NULL AND OnlineBackup NOT IN ('No', 'No internet service', 'Yes') THEN 'level:OnlineBackup' END, CASE WHEN m_DeviceProtection THEN 'missing:DeviceProtection' END, CASE WHEN b_DeviceProtection THEN 'type:DeviceProtection' END, CASE WHEN DeviceProtection IS NOT NULL AND DeviceProtection NOT IN ('No', 'No internet service', 'Yes') THEN 'level:DeviceProtection' END, CASE WHEN m_TechSupport THEN 'missing:TechSupport' END, CASE WHEN b_TechSupport THEN 'type:TechSupport' END, CASE WHEN TechSupport IS NOT NULL AND TechSupport NOT IN ('No', 'No internet service', 'Yes') THEN 'level:TechSupport' END, CASE WHEN m_StreamingTV THEN 'missing:StreamingTV' END, CASE WHEN b_StreamingTV THEN 'type:StreamingTV' END, CASE WHEN StreamingTV IS NOT NULL AND StreamingTV NOT IN ('No', 'No internet service', 'Yes') THEN 'level:StreamingTV' END, CASE WHEN m_StreamingMovies THEN 'missing:StreamingMovies' END, CASE WHEN b_StreamingMovies THEN 'type:StreamingMovies' END, CASE WHEN StreamingMovies IS NOT NULL AND StreamingMovies NOT IN ('No', 'No internet service', 'Yes') THEN 'level:StreamingMovies' END, CASE WHEN m_Contract THEN 'missing:Contract' END, CASE WHEN b_Contract THEN 'type:Contract' END, CASE WHEN Contract IS NOT NULL AND Contract NOT IN ('Month-to-month', 'One year', 'Two year') THEN 'level:Contract' END, CASE WHEN m_PaperlessBilling THEN 'missing:PaperlessBilling' END, CASE WHEN b_PaperlessBilling THEN 'type:PaperlessBilling' END, CASE WHEN PaperlessBilling IS NOT NULL AND PaperlessBilling NOT IN ('No', 'Yes') THEN 'level:PaperlessBilling' END, CASE WHEN m_PaymentMethod THEN 'missing:PaymentMethod' END, CASE WHEN b_PaymentMethod THEN 'type:PaymentMethod' END, CASE WHEN PaymentMethod IS NOT NULL AND PaymentMethod NOT IN ('Bank transfer (automatic)', 'Credit card (automatic)', 'Electronic check', 'Mailed check') THEN 'level:PaymentMethod' END], lambda x: x IS NOT NULL)) AS reasons,
+    list_sort(list_filter([CASE WHEN NOT obj THEN 'malformed' END, CASE WHEN m_SeniorCitizen THEN 'missing:SeniorCitizen' END, CASE WHEN b_SeniorCitizen THEN 'type:SeniorCitizen' END, CASE WHEN m_tenure THEN 'missing:tenure' END, CASE WHEN b_tenure THEN 'type:tenure' END, CASE WHEN tenure < 0 THEN 'range:tenure' END, CASE WHEN m_MonthlyCharges THEN 'missing:MonthlyCharges' END, CASE WHEN b_MonthlyCharges THEN 'type:MonthlyCharges' END, CASE WHEN MonthlyCharges < 0 THEN 'range:MonthlyCharges' END, CASE WHEN m_TotalCharges THEN 'missing:TotalCharges' END, CASE WHEN b_TotalCharges THEN 'type:TotalCharges' END, CASE WHEN TotalCharges < 0 THEN 'range:TotalCharges' END, CASE WHEN m_gender THEN 'missing:gender' END, CASE WHEN b_gender THEN 'type:gender' END, CASE WHEN gender IS NOT NULL AND gender NOT IN ('Female', 'Male') THEN 'level:gender' END, CASE WHEN m_Partner THEN 'missing:Partner' END, CASE WHEN b_Partner THEN 'type:Partner' END, CASE WHEN Partner IS NOT NULL AND Partner NOT IN ('No', 'Yes') THEN 'level:Partner' END, CASE WHEN m_Dependents THEN 'missing:Dependents' END, CASE WHEN b_Dependents THEN 'type:Dependents' END, CASE WHEN Dependents IS NOT NULL AND Dependents NOT IN ('No', 'Yes') THEN 'level:Dependents' END, CASE WHEN m_PhoneService THEN 'missing:PhoneService' END, CASE WHEN b_PhoneService THEN 'type:PhoneService' END, CASE WHEN PhoneService IS NOT NULL AND PhoneService NOT IN ('No', 'Yes') THEN 'level:PhoneService' END, CASE WHEN m_MultipleLines THEN 'missing:MultipleLines' END, CASE WHEN b_MultipleLines THEN 'type:MultipleLines' END, CASE WHEN MultipleLines IS NOT NULL AND MultipleLines NOT IN ('No', 'No phone service', 'Yes') THEN 'level:MultipleLines' END, CASE WHEN m_InternetService THEN 'missing:InternetService' END, CASE WHEN b_InternetService THEN 'type:InternetService' END, CASE WHEN InternetService IS NOT NULL AND InternetService NOT IN ('DSL', 'Fiber optic', 'No') THEN 'level:InternetService' END, CASE WHEN m_OnlineSecurity THEN 'missing:OnlineSecurity' END, CASE WHEN b_OnlineSecurity THEN 'type:OnlineSecurity' END, CASE WHEN OnlineSecurity IS NOT NULL AND OnlineSecurity NOT IN ('No', 'No internet service', 'Yes') THEN 'level:OnlineSecurity' END, CASE WHEN m_OnlineBackup THEN 'missing:OnlineBackup' END, CASE WHEN b_OnlineBackup THEN 'type:OnlineBackup' END, CASE WHEN OnlineBackup IS NOT NULL AND OnlineBackup NOT IN ('No', 'No internet service', 'Yes') THEN 'level:OnlineBackup' END, CASE WHEN m_DeviceProtection THEN 'missing:DeviceProtection' END, CASE WHEN b_DeviceProtection THEN 'type:DeviceProtection' END, CASE WHEN DeviceProtection IS NOT NULL AND DeviceProtection NOT IN ('No', 'No internet service', 'Yes') THEN 'level:DeviceProtection' END, CASE WHEN m_TechSupport THEN 'missing:TechSupport' END, CASE WHEN b_TechSupport THEN 'type:TechSupport' END, CASE WHEN TechSupport IS NOT NULL AND TechSupport NOT IN ('No', 'No internet service', 'Yes') THEN 'level:TechSupport' END, CASE WHEN m_StreamingTV THEN 'missing:StreamingTV' END, CASE WHEN b_StreamingTV THEN 'type:StreamingTV' END, CASE WHEN StreamingTV IS NOT NULL AND StreamingTV NOT IN ('No', 'No internet service', 'Yes') THEN 'level:StreamingTV' END, CASE WHEN m_StreamingMovies THEN 'missing:StreamingMovies' END, CASE WHEN b_StreamingMovies THEN 'type:StreamingMovies' END, CASE WHEN StreamingMovies IS NOT NULL AND StreamingMovies NOT IN ('No', 'No internet service', 'Yes') THEN 'level:StreamingMovies' END, CASE WHEN m_Contract THEN 'missing:Contract' END, CASE WHEN b_Contract THEN 'type:Contract' END, CASE WHEN Contract IS NOT NULL AND Contract NOT IN ('Month-to-month', 'One year', 'Two year') THEN 'level:Contract' END, CASE WHEN m_PaperlessBilling THEN 'missing:PaperlessBilling' END, CASE WHEN b_PaperlessBilling THEN 'type:PaperlessBilling' END, CASE WHEN PaperlessBilling IS NOT NULL AND PaperlessBilling NOT IN ('No', 'Yes') THEN 'level:PaperlessBilling' END, CASE WHEN m_PaymentMethod THEN 'missing:PaymentMethod' END, CASE WHEN b_PaymentMethod THEN 'type:PaymentMethod' END, CASE WHEN PaymentMethod IS NOT NULL AND PaymentMethod NOT IN ('Bank transfer (automatic)', 'Credit card (automatic)', 'Electronic check', 'Mailed check') THEN 'level:PaymentMethod' END], lambda x: x IS NOT NULL)) AS reasons,
     SeniorCitizen, tenure, MonthlyCharges, TotalCharges, gender, Partner, Dependents, PhoneService, MultipleLines, InternetService, OnlineSecurity, OnlineBackup, DeviceProtection, TechSupport, StreamingTV, StreamingMovies, Contract, PaperlessBilling, PaymentMethod
   FROM flagged
 )

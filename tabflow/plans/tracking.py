@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.operators import tracking as trk
-from tabflow.sources.tables import read_table
+from tabflow.sources.tables import publish, read_table
 
 DEFAULT_EXPERIMENTS = [
     "churn_logistic_regression", "churn_random_forest", "churn_xgboost", "churn_model_comparison",
@@ -106,7 +106,7 @@ def close_stale_runs(spark: SparkSession, tables_dir: str, names: Sequence[str]
     """The next runs table with the chosen experiments' RUNNING runs finished."""
     exps, runs = _t(spark, tables_dir, "experiments", "runs")
     end = end_time if end_time is not None else int(time.time() * 1000)
-    return trk.close_stale_runs(exps, runs, end, names)
+    return publish(trk.close_stale_runs(exps, runs, end, names), tables_dir, "runs")
 
 
 def ensure_experiments(spark: SparkSession, tables_dir: str, names: Sequence[str] = DEFAULT_EXPERIMENTS,
@@ -114,6 +114,6 @@ def ensure_experiments(spark: SparkSession, tables_dir: str, names: Sequence[str
     """The next experiments table with the absent requested names added."""
     (exps,) = _t(spark, tables_dir, "experiments")
     now = now_ms if now_ms is not None else int(time.time() * 1000)
-    return trk.ensure_experiments(exps, names, now)
+    return publish(trk.ensure_experiments(exps, names, now), tables_dir, "experiments")
 
 

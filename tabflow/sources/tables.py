@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabflow.session import job_dir
 from tabflow.sources.schemas import TABLES
 
 
@@ -64,6 +65,13 @@ def write_snapshot(df: DataFrame, table_dir: str) -> str:
     return path
 
 
+def publish(df: DataFrame, tables_dir: str, name: str) -> DataFrame:
+    """Write the next state of table ``name`` as a new snapshot and return what was stored."""
+    spark = df.sparkSession
+    path = write_snapshot(df, job_dir(spark, f"next-{name}", tables_dir))
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _snapshot_id(spark: SparkSession) -> str:
     # Sortable by time, unique across writers.
     now = spark.sql("select unix_micros(current_timestamp())").first()[0]

@@ -31,11 +31,13 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def run_until_done(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                   output_mode: str = "append", timeout_s: int = 3600) -> StreamingQuery:
+                   output_mode: str = "append", timeout_s: float | None = None) -> StreamingQuery:
     """Process everything available now through ``handler`` and stop.
 
     The same query with a processing-time trigger runs continuously; available-now
     is what a scheduled job uses, and what tests use to compare stream and batch.
+    With ``timeout_s``, a query that takes longer is stopped and TimeoutError raised, so
+    that no caller reads a partial result.
     """
     query = (
         stream.writeStream.outputMode(output_mode)
@@ -44,7 +46,11 @@ def run_until_done(stream: DataFrame, handler: Callable[[DataFrame, int], None],
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"the stream was not done after {timeout_s} s")
     if query.exception():
         raise query.exception()
     return query
