@@ -25,7 +25,7 @@ END_OF_DOCUMENT = 1
 SPREAD = 256
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Token ids of whole texts, with the ids of words seen before kept.
 
     The vocabulary's splitting rule never joins characters across a space or a line
@@ -38,8 +38,8 @@ class WordTokenizer:
     PLAIN = regex.compile(r"[\x21-\x7E\xA1-\xFF]+")
 
     def __init__(self, path: str) -> None:
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {"": b""}
         self.parts: dict[str, bytes] = {}
         # The vocabulary spells bytes as characters: visible ones as themselves, the
         # others as the characters from 256 on.
@@ -52,6 +52,10 @@ class WordTokenizer:
         ids = [token.id for token in self.tokenizer.model.tokenize(spelt)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._word(word)
+        return ids
+
     def _word(self, word: str) -> bytes:
         if "<|" in word or not self.PLAIN.fullmatch(word):
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
@@ -66,15 +70,11 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        if len(self.words) > self.LIMIT:
-            self.words = {"": b""}
+        if len(self) > self.LIMIT:
+            self.clear()
         if len(self.parts) > self.LIMIT:
-            self.parts = {}
-        known = self.words
-        for word in set(words).difference(known):
-            known[word] = self._word(word)
-        return b"".join([known[w] for w in words])
+            self.parts.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
