@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -33,29 +34,34 @@ STRIDE = 16
 BLOCK = 4096
 
 
-class Slots:
-    """Slots of the words of texts; those seen before are kept."""
+class Slots(dict):
+    """Slots of words, kept once they are worked out."""
 
     LIMIT = 500_000
 
-    def __init__(self) -> None:
-        self.known: dict[str, int] = {}
+    def __missing__(self, word: str) -> int:
+        slot = self[word] = crc32(word.encode("utf-8", "surrogatepass")) % SLOTS
+        return slot
 
     def of(self, text: str | None) -> np.ndarray:
         """The slot of each word of a whole text, lower-cased; a null text has none."""
         words = (text or "").lower().split()
-        if len(self.known) > self.LIMIT:
-            self.known = {}
-        for word in set(words).difference(self.known):
-            self.known[word] = crc32(word.encode("utf-8", "surrogatepass")) % SLOTS
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if len(self) > self.LIMIT:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+
+@lru_cache(maxsize=1)
+def word_slots() -> Slots:
+    """One table a process, so that later tasks find the words of earlier ones."""
+    return Slots()
 
 
 def slot_counts(docs: DataFrame) -> np.ndarray:
     """How often each slot occurs in all texts."""
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        slots, total = Slots(), np.zeros(SLOTS, np.int64)
+        slots, total = word_slots(), np.zeros(SLOTS, np.int64)
         for batch in batches:
             for text in batch["text"]:
                 np.add.at(total, slots.of(text), 1)
@@ -167,7 +173,7 @@ def train_network(docs: DataFrame, classes: np.ndarray, rounds: int = 2) -> Wind
         start = network.flat()
 
         def work(batches: Iterator[pd.DataFrame], start: np.ndarray = start, turn: int = turn) -> Iterator[pd.DataFrame]:
-            slots, trainer, examples = Slots(), Trainer(WindowNetwork.from_flat(start.copy())), 0
+            slots, trainer, examples = word_slots(), Trainer(WindowNetwork.from_flat(start.copy())), 0
             near, own, waiting = [], [], 0
             for batch in batches:
                 for text in batch["text"]:
@@ -209,7 +215,7 @@ def score_documents(docs: DataFrame, rounds: int = 2) -> DataFrame:
     small = classes.astype(np.uint8)
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        slots = Slots()
+        slots = word_slots()
         for batch in batches:
             totals, sizes = [], []
             for text in batch["text"]:
