@@ -145,18 +145,16 @@ def with_weights(df: DataFrame, weighting: str | None) -> DataFrame:
     return df.withColumn("weight", F.lit(1.0))
 
 
-def sized_for_fitting(df: DataFrame, rows: int, rows_per_partition: int = 10_000) -> DataFrame:
-    """Spread rows over about one partition per ``rows_per_partition``, at most one per core.
+def sized_for_fitting(df: DataFrame, rows: int, rows_per_partition: int = 10_000, key: str = "customerID") -> DataFrame:
+    """Lay rows out by a hash of ``key``, about ``rows_per_partition`` to a partition, sorted.
 
     Iterative learners run one Spark job per pass (per round and tree level for
     boosting), and every job schedules one task per partition, so a small training
-    set left in hundreds of shuffle partitions spends its time scheduling.
+    set left in hundreds of shuffle partitions spends its time scheduling.  Sampling
+    within learners follows partitions and their order; both depend on the rows alone
+    here, so the same rows give the same model on any cluster.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    target = max(1, min(cores, -(-rows // rows_per_partition)))
-    if df.rdd.getNumPartitions() == target:
-        return df
-    return df.repartition(target)
+    return df.repartition(max(1, -(-rows // rows_per_partition)), key).sortWithinPartitions(key)
 
 
 def fit_model(train: DataFrame, preset: Preset) -> PipelineModel:
@@ -166,7 +164,10 @@ def fit_model(train: DataFrame, preset: Preset) -> PipelineModel:
     data = sized_for_fitting(data, data.count()).cache()
     weight_sum = data.agg(F.sum("weight")).first()[0] if preset.family == "logistic_regression" else None
     pipeline = Pipeline(stages=[*prep.stages(), preset.estimator(weight_sum)])
-    return pipeline.fit(data)
+    try:
+        return pipeline.fit(data)
+    finally:
+        data.unpersist()
 
 
 def positive_probability(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

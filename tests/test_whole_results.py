@@ -79,3 +79,14 @@ def test_a_hot_customer_is_split_in_the_label_join(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_fit_layout_depends_on_the_rows_alone(spark):
+    from tabflow.operators.training import sized_for_fitting
+
+    rows = spark.range(900).select(F.col("id").cast("string").alias("customerID"))
+    layouts = [
+        [[r.customerID for r in part] for part in sized_for_fitting(df, 900, 300).rdd.glom().collect()]
+        for df in (rows.repartition(2), rows.repartition(7))
+    ]
+    assert layouts[0] == layouts[1] and len(layouts[0]) == 3
