@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -157,17 +157,43 @@ def sized_for_fitting(df: DataFrame, rows: int, rows_per_partition: int = 10_000
     return df.repartition(max(1, -(-rows // rows_per_partition)), key).sortWithinPartitions(key)
 
 
+@dataclass
+class TrainingFrame:
+    """Encoded training rows (customerID, churn, label, features), kept in memory, and their encoding.
+
+    Every model fitted on the same rows shares one frame; ``release`` frees it.
+    """
+
+    stages: list
+    rows: DataFrame
+
+    def release(self) -> None:
+        self.rows.unpersist()
+
+
+def training_frame(train: DataFrame) -> TrainingFrame:
+    """Fit the preprocessing on labelled rows and encode them once."""
+    table, assembler = fit_preprocessing(train).stages()
+    data = sized_for_fitting(train, train.count())
+    encoded = assembler.transform(table.transform(data))
+    rows = encoded.select("customerID", "churn", F.col("churn").cast("double").alias("label"), "features")
+    return TrainingFrame([table, assembler], rows.cache())
+
+
+def fit_classifier(frame: TrainingFrame, preset: Preset) -> PipelineModel:
+    """Fit one classifier on encoded rows; return it with the preprocessing before it."""
+    data = with_weights(frame.rows, preset.weighting)
+    weight_sum = data.agg(F.sum("weight")).first()[0] if preset.family == "logistic_regression" else None
+    return PipelineModel([*frame.stages, preset.estimator(weight_sum).fit(data)])
+
+
 def fit_model(train: DataFrame, preset: Preset) -> PipelineModel:
     """Fit preprocessing and the classifier on labelled rows; return the whole pipeline."""
-    prep = fit_preprocessing(train)
-    data = with_weights(train, preset.weighting).withColumn("label", F.col("churn").cast("double"))
-    data = sized_for_fitting(data, data.count()).cache()
-    weight_sum = data.agg(F.sum("weight")).first()[0] if preset.family == "logistic_regression" else None
-    pipeline = Pipeline(stages=[*prep.stages(), preset.estimator(weight_sum)])
+    frame = training_frame(train)
     try:
-        return pipeline.fit(data)
+        return fit_classifier(frame, preset)
     finally:
-        data.unpersist()
+        frame.release()
 
 
 def positive_probability(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -195,28 +221,54 @@ def model_feature_names(model: PipelineModel) -> list[str]:
     return Preprocessing(drop_first=drop_first).feature_names()
 
 
-def cross_validate(train: DataFrame, folds: DataFrame, preset: Preset, k: int = 5,
-                   parallelism: int = 4) -> list[tuple[int, int, float | None]]:
-    """Per fold: (fold, held-out rows, exact held-out ROC AUC), refitting everything per fold.
+class Folds:
+    """Cross-validation folds, each encoded once for all the parameter sets tried on them.
 
-    Folds are fitted concurrently from a small thread pool; each fit is itself a
-    distributed job.
+    Preprocessing is fitted per fold on its training rows.  Use as a context manager: the
+    encoded folds are kept in memory until it ends.
     """
-    data = train.join(folds.select("customerID", "fold"), "customerID").cache()
 
-    def one(fold: int):
-        fit_rows = data.filter(F.col("fold") != fold)
-        held = data.filter(F.col("fold") == fold)
-        model = fit_model(fit_rows, preset)
-        scored = positive_probability(model, held, ["customerID", "churn"]).withColumnRenamed("churn", "label")
-        row = roc_auc(scored.withColumn("g", F.lit(0)), ["g"]).first()
-        n = held.count()
-        return fold, n, (row["roc_auc"] if row else None)
+    def __init__(self, train: DataFrame, folds: DataFrame, k: int = 5, parallelism: int = 4) -> None:
+        self.parallelism = parallelism
+        self.data = train.join(folds.select("customerID", "fold"), "customerID").cache()
+        self.frames = [training_frame(self.data.filter(F.col("fold") != fold)) for fold in range(k)]
+        self.held = [self.data.filter(F.col("fold") == fold) for fold in range(k)]
+
+    def __enter__(self) -> Folds:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for frame in self.frames:
+            frame.release()
+        self.data.unpersist()
+
+    def evaluate(self, preset: Preset) -> list[tuple[int, int, float | None]]:
+        """Per fold: (fold, held-out rows, exact held-out ROC AUC).
+
+        Folds are fitted concurrently from a small thread pool; each fit is itself a
+        distributed job.
+        """
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(one, range(k)))
-    data.unpersist()
-    return results
+        def one(fold: int) -> tuple[int, int, float | None]:
+            model = fit_classifier(self.frames[fold], preset)
+            scored = positive_probability(model, self.held[fold], ["customerID", "churn"]).withColumnRenamed("churn", "label")
+            row = roc_auc(scored.withColumn("g", F.lit(0)), ["g"]).first()
+            return fold, self.held[fold].count(), (row["roc_auc"] if row else None)
+
+        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+            return list(pool.map(one, range(len(self.frames))))
+
+    def mean_auc(self, preset: Preset) -> float:
+        """Mean held-out AUC over the folds that have both classes; NaN if none has."""
+        aucs = [auc for _, _, auc in self.evaluate(preset) if auc is not None]
+        return sum(aucs) / len(aucs) if aucs else float("nan")
+
+
+def cross_validate(train: DataFrame, folds: DataFrame, preset: Preset, k: int = 5,
+                   parallelism: int = 4) -> list[tuple[int, int, float | None]]:
+    """Per fold: (fold, held-out rows, exact held-out ROC AUC), refitting everything per fold."""
+    with Folds(train, folds, k, parallelism) as encoded:
+        return encoded.evaluate(preset)
 
 
 def grid_points(grid: dict[str, Sequence]) -> list[dict]:
@@ -231,15 +283,9 @@ def params_json(params: dict) -> str:
     return json.dumps(params, sort_keys=True)
 
 
-def tune(train: DataFrame, folds: DataFrame, family: str, points: Sequence[dict], weighting: str | None,
-         k: int = 5, parallelism: int = 4) -> list[tuple[dict, float]]:
+def tune(folds: Folds, family: str, points: Sequence[dict], weighting: str | None) -> list[tuple[dict, float]]:
     """Mean cross-validated AUC of each parameter point."""
-    out = []
-    for p in points:
-        res = cross_validate(train, folds, Preset(family, p, weighting), k, parallelism)
-        aucs = [r[2] for r in res if r[2] is not None]
-        out.append((p, sum(aucs) / len(aucs) if aucs else float("nan")))
-    return out
+    return [(p, folds.mean_auc(Preset(family, p, weighting))) for p in points]
 
 
 # Parameter grids of the three families (the solver axis of the linear model has no
@@ -259,13 +305,13 @@ GRIDS = {
 # Search spaces of the guided search: ("choice", values), ("loguniform", low, high),
 # ("uniform", low, high) or ("quniform", low, high, step).
 SPACES = {
-    "logistic_regression": {"C": ("loguniform", 0.001, 10.0), "max_iter": ("quniform", 500, 2000, 500)},
+    "logistic_regression": {"C": ("loguniform", 0.001, 10.0), "max_iter": ("choice", [500, 1000, 1500, 2000])},
     "random_forest": {
-        "n_estimators": ("quniform", 100, 500, 100), "max_depth": ("choice", [5, 7, 10, 15, 20]),
+        "n_estimators": ("choice", [100, 200, 300, 400, 500]), "max_depth": ("choice", [5, 7, 10, 15, 20]),
         "min_samples_split": ("quniform", 2, 20, 1), "min_samples_leaf": ("choice", [1, 2, 4, 8]),
     },
     "xgboost": {
-        "n_estimators": ("quniform", 100, 500, 100), "max_depth": ("quniform", 3, 8, 1),
+        "n_estimators": ("choice", [100, 200, 300, 400, 500]), "max_depth": ("choice", [3, 4, 5, 6, 7, 8]),
         "learning_rate": ("loguniform", 0.01, 0.3), "subsample": ("uniform", 0.6, 1.0),
         "colsample_bytree": ("uniform", 0.6, 1.0), "min_child_weight": ("quniform", 1, 7, 1),
     },
@@ -323,9 +369,8 @@ def guided_candidates(space: dict, trials: list[tuple[dict, float]], rng, n_cand
     return best
 
 
-def guided_search(train: DataFrame, folds: DataFrame, family: str, space: dict, weighting: str | None,
-                  max_evals: int = 50, n_startup: int = 10, seed: int = 42, k: int = 5,
-                  parallelism: int = 4) -> list[tuple[dict, float]]:
+def guided_search(folds: Folds, family: str, space: dict, weighting: str | None, max_evals: int = 50,
+                  n_startup: int = 10, seed: int = 42) -> list[tuple[dict, float]]:
     """Up to ``max_evals`` trials; the first ``n_startup`` are random, later ones are
     proposed from the losses (negative mean cross-validated AUC) of earlier trials.
 
@@ -341,8 +386,6 @@ def guided_search(train: DataFrame, folds: DataFrame, family: str, space: dict,
             params = {key: _draw(spec, rng) for key, spec in space.items()}
         else:
             params = guided_candidates(space, trials, rng)
-        res = cross_validate(train, folds, Preset(family, params, weighting), k, parallelism)
-        aucs = [r[2] for r in res if r[2] is not None]
-        loss = -(sum(aucs) / len(aucs)) if aucs else float("inf")
-        trials.append((params, loss))
+        auc = folds.mean_auc(Preset(family, params, weighting))
+        trials.append((params, float("inf") if auc != auc else -auc))
     return trials

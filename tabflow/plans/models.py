@@ -1,15 +1,14 @@
 """Model jobs: train, evaluate, record, store, register, tune and score.
 
-Trained pipelines are stored below the session's storage root as
-``models/<run_uuid>``; registry sources ``runs:/<run_uuid>/model`` resolve there.
-A training run is keyed by the tables it read, so jobs that need "the models of
-the training run" reuse a finished run instead of training again.
+Every fitted model belongs to a run with an id of its own and is stored below the
+session's storage root as ``models/<run_uuid>``; registry sources
+``runs:/<run_uuid>/model`` resolve there, so training again never changes a model that is
+registered already.  Jobs that need "the models of the training run" use the newest run
+over the same rows and train only if there is none.
 """
 
 from __future__ import annotations
 
-import hashlib
-import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -20,8 +19,10 @@ from tabflow.functions.vocabulary import NUMERIC_FEATURES
 from tabflow.operators import evaluation as ev
 from tabflow.operators import features, lifecycle, sampling, training
 from tabflow.plans import customers
+from tabflow.plans.monitoring import log_metric_points
+from tabflow.plans.runs import Run, log_runs, now_ms, recorded
 from tabflow.session import job_dir, storage_root
-from tabflow.sources.tables import latest_snapshot, path_exists, publish, read_table, write_snapshot
+from tabflow.sources.tables import latest_snapshot, publish, read_table, table_state, write_snapshot
 
 REGISTERED_NAMES = {
     "logistic_regression": "churn_logistic_regression",
@@ -34,11 +35,6 @@ def model_root(spark: SparkSession) -> str:
     return f"{storage_root(spark)}/tabflow/models"
 
 
-def run_id(tables_dir: str, family: str, tag: str = "baseline") -> str:
-    """A stable 32-hex run id for a (tables, family, preset) training run."""
-    return hashlib.md5(f"{tables_dir}|{family}|{tag}".encode()).hexdigest()
-
-
 def split_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled current subscribers with the seeded train/test split column."""
     lab = customers.labelled_subscribers(spark, tables_dir)
@@ -81,88 +77,53 @@ def cross_validate(spark: SparkSession, tables_dir: str, c: float = 1.0, k: int
     return spark.createDataFrame(rows, "fold int, n_held_out bigint, roc_auc double")
 
 
-def _tracking_dir(spark: SparkSession, tables_dir: str) -> str:
-    return job_dir(spark, "tracking", tables_dir)
-
-
 def churn_training_run(spark: SparkSession, tables_dir: str, families=tuple(training.FAMILIES)) -> DataFrame:
     """Train, evaluate, record, store and register the three baseline classifiers.
 
-    One held-out split; preprocessing fitted on the training rows.  For each family
-    the job fits the pipeline, saves it under the run's id (a run over the same
-    tables replaces its models), logs the run (params, metrics, tags), writes its
-    feature importance and confusion matrix as run artifacts and registers the run
-    as a model version once.  Families are fitted concurrently.
+    One held-out split; preprocessing fitted on the training rows and shared by all
+    families.  For each family the job fits the classifier, stores it as a run of its
+    own with params, metrics and tags, writes feature importance, confusion matrix and
+    ROC curve as the run's artifacts, and registers the run as a new model version.
+    Families are fitted concurrently.
     """
+    state = table_state(spark, tables_dir, "subscribers")
     split = split_frame(spark, tables_dir)
-    train = split.filter(F.col("split") == "train")
+    frame = training.training_frame(split.filter(F.col("split") == "train"))
     test = split.filter(F.col("split") == "test")
-    n_train, n_test = train.count(), test.count()
-    root = model_root(spark)
-    tracking_dir = _tracking_dir(spark, tables_dir)
-
-    def one(family: str):
-        rid = run_id(tables_dir, family)
-        path = f"{root}/{rid}"
-        start = int(time.time() * 1000)
-        model = training.fit_model(train, training.BASELINE_PRESETS[family])
-        model.write().overwrite().save(path)
+    n_train, n_test = frame.rows.count(), test.count()
+
+    def one(family: str) -> Run:
+        preset, run = training.BASELINE_PRESETS[family], Run(REGISTERED_NAMES[family], family)
+        model = training.fit_classifier(frame, preset)
+        model.write().save(f"{model_root(spark)}/{run.run_uuid}")
         scored = training.positive_probability(model, test, ["customerID", "churn"]).withColumnRenamed("churn", "label")
-        metrics = ev.evaluate(scored.withColumn("model", F.lit(family)), ["model"], small_groups=False).first()
-        conf = ev.confusion_matrix(scored.withColumn("model", F.lit(family)), ["model"])
+        scored = scored.withColumn("model", F.lit(family)).checkpoint(eager=True)
+        metrics = ev.evaluate(scored, ["model"], small_groups=False).first()
+        run.metrics = {key: metrics[key] for key in ("accuracy", "precision", "recall", "f1", "roc_auc")}
+        run.params = {**preset.params, "class_weight": preset.weighting}
+        run.tags = {"model_family": family, "training_data": state, "n_train": str(n_train), "n_test": str(n_test)}
+        run.artifact_uri = f"{job_dir(spark, 'artifacts', tables_dir)}/{run.run_uuid}"
         importance = training.feature_importance(model, training.model_feature_names(model))
-        return family, rid, start, metrics, conf, importance
-
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        results = list(pool.map(one, families))
-    end = int(time.time() * 1000)
-    _record_runs(spark, tracking_dir, results, n_train, n_test, end)
-    _register(spark, tables_dir, results, end)
-    rows = [
-        (family, n_train, n_test, m["accuracy"], m["precision"], m["recall"], m["f1"], m["roc_auc"])
-        for family, _, _, m, _, _ in results
-    ]
+        spark.createDataFrame(importance, "feature string, importance double").write.parquet(f"{run.artifact_uri}/feature_importance")
+        ev.confusion_matrix(scored, ["model"]).write.parquet(f"{run.artifact_uri}/confusion_matrix")
+        ev.roc_curve(scored, ["model"]).write.parquet(f"{run.artifact_uri}/roc_curve")
+        run.end_time = now_ms()
+        return run
+
+    try:
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            runs = list(pool.map(one, families))
+    finally:
+        frame.release()
+    log_runs(spark, tables_dir, runs)
+    _register(spark, tables_dir, [(run.experiment, run.run_uuid, run.start_time) for run in runs])
+    rows = [(run.name, n_train, n_test, *run.metrics.values()) for run in runs]
     return spark.createDataFrame(
         rows, "model string, n_train bigint, n_test bigint, accuracy double, precision double, recall double, "
               "f1 double, roc_auc double",
     )
 
 
-def _record_runs(spark, tracking_dir, results, n_train, n_test, end_ms) -> None:
-    """Append runs, params, metrics and tags of a training run; write artifacts per run."""
-    runs, params, metrics, tags, importance_rows, confusion = [], [], [], [], [], []
-    for family, rid, start, m, conf, importance in results:
-        runs.append((rid, REGISTERED_NAMES[family], family, "FINISHED", start, end_ms, f"{tracking_dir}/artifacts/{rid}"))
-        preset = training.BASELINE_PRESETS[family]
-        for key, value in sorted({**preset.params, "class_weight": preset.weighting}.items()):
-            params.append((rid, key, str(value)))
-        for key in ("accuracy", "precision", "recall", "f1", "roc_auc"):
-            if m[key] is not None:
-                metrics.append((rid, key, float(m[key]), 0, end_ms))
-        tags += [(rid, "mlflow.runName", family), (rid, "n_train", str(n_train)), (rid, "n_test", str(n_test))]
-        importance_rows += [(rid, f, float(v)) for f, v in importance]
-        confusion.append(conf.withColumn("run_uuid", F.lit(rid)))
-    spark.createDataFrame(
-        runs, "run_uuid string, experiment_name string, run_name string, status string, start_time bigint, "
-              "end_time bigint, artifact_uri string",
-    ).write.mode("append").parquet(f"{tracking_dir}/runs")
-    spark.createDataFrame(params, "run_uuid string, key string, value string").write.mode("append").parquet(
-        f"{tracking_dir}/params")
-    spark.createDataFrame(metrics, "run_uuid string, key string, value double, step bigint, timestamp bigint") \
-        .write.mode("append").parquet(f"{tracking_dir}/metrics")
-    spark.createDataFrame(tags, "run_uuid string, key string, value string").write.mode("append").parquet(
-        f"{tracking_dir}/tags")
-    art = f"{tracking_dir}/artifacts"
-    spark.createDataFrame(importance_rows, "run_uuid string, feature string, importance double") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_uuid") \
-        .parquet(f"{art}/feature_importance")
-    merged = confusion[0]
-    for c in confusion[1:]:
-        merged = merged.unionByName(c)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_uuid") \
-        .parquet(f"{art}/confusion_matrix")
-
-
 def registry_dir(spark: SparkSession, tables_dir: str) -> str:
     return job_dir(spark, "registry", tables_dir)
 
@@ -173,26 +134,35 @@ def current_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(snap) if snap else read_table(spark, tables_dir, "model_versions")
 
 
-def _register(spark, tables_dir, results, now_ms) -> None:
-    """Register each trained run as a new version (once), promote it, and write a snapshot."""
-    versions = current_registry(spark, tables_dir)
-    reqs = spark.createDataFrame(
-        [(REGISTERED_NAMES[f], rid, start) for f, rid, start, _, _, _ in results],
-        "name string, run_uuid string, start_time bigint",
-    ).join(versions.select(F.col("run_id").alias("run_uuid"), "name"), ["name", "run_uuid"], "left_anti")
-    registered = lifecycle.register_versions(versions, reqs, now_ms)
+def _register(spark: SparkSession, tables_dir: str, runs: list[tuple[str, str, int]]) -> None:
+    """Register each (model name, run id, start time) as a new Production version, in a new snapshot."""
+    versions, now = current_registry(spark, tables_dir), now_ms()
+    requests = spark.createDataFrame(runs, "name string, run_uuid string, start_time bigint")
+    registered = lifecycle.register_versions(versions, requests, now).checkpoint(eager=True)
     new = registered.join(versions.select("name", "version"), ["name", "version"], "left_anti")
     passed = new.select("name", "version", F.lit(True).alias("passed"))
-    write_snapshot(lifecycle.promote(registered, passed, now_ms), registry_dir(spark, tables_dir))
+    write_snapshot(lifecycle.promote(registered, passed, now), registry_dir(spark, tables_dir))
+
+
+def newest_training_runs(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """Run id by model family of the newest training run over the table as it is now."""
+    tags = recorded(spark, tables_dir, "tags")
+    state = table_state(spark, tables_dir, "subscribers")
+    same_data = tags.where((F.col("key") == "training_data") & (F.col("value") == state)).select("run_uuid")
+    family = tags.where("key = 'model_family'").select("run_uuid", F.col("value").alias("family"))
+    runs = recorded(spark, tables_dir, "runs").join(same_data, "run_uuid").join(family, "run_uuid")
+    newest = runs.groupBy("family").agg(F.max_by("run_uuid", F.struct("start_time", "run_uuid")).alias("run_uuid"))
+    return {r["family"]: r["run_uuid"] for r in newest.collect()}
 
 
 def trained_models(spark: SparkSession, tables_dir: str) -> dict[str, PipelineModel]:
-    """The three baseline pipelines of the training run over these tables (trained if absent)."""
-    root = model_root(spark)
-    missing = [f for f in training.FAMILIES if not path_exists(spark, f"{root}/{run_id(tables_dir, f)}/metadata")]
+    """The three baseline pipelines trained on the table as it is now (trained if absent)."""
+    runs = newest_training_runs(spark, tables_dir)
+    missing = [f for f in training.FAMILIES if f not in runs]
     if missing:
-        churn_training_run(spark, tables_dir)
-    return {f: PipelineModel.load(f"{root}/{run_id(tables_dir, f)}") for f in training.FAMILIES}
+        churn_training_run(spark, tables_dir, missing)
+        runs = newest_training_runs(spark, tables_dir)
+    return {f: PipelineModel.load(f"{model_root(spark)}/{runs[f]}") for f in training.FAMILIES}
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,50 +265,88 @@ def holdout_monitoring_job(spark: SparkSession, tables_dir: str, model_name: str
     batches = ev.batch_metrics(scored, ["model_name", "model_version"], ["customerID"], "customerID", size)
     now = F.current_timestamp()
     stamped = batches.withColumn("last_at", now)
-    log_dir = f"{job_dir(spark, 'metric_log', tables_dir)}"
-    write_lines(mon.metric_log_lines(stamped), log_dir)
-    tracking_dir = _tracking_dir(spark, tables_dir)
-    mon.monitoring_metric_points(stamped, "holdout-monitoring").write.mode("append").parquet(f"{tracking_dir}/metrics")
+    stamped = stamped.checkpoint(eager=True)  # one time for the log and the points
+    write_lines(mon.metric_log_lines(stamped), job_dir(spark, "metric_log", tables_dir))
+    log_metric_points(spark, tables_dir, stamped)
     return batches.select("batch_id", "n", "roc_auc", "precision", "recall", "f1")
 
 
+def _training_rows(spark: SparkSession, tables_dir: str, k: int) -> tuple[DataFrame, DataFrame]:
+    """Training rows of the held-out split, and their folds."""
+    train = split_frame(spark, tables_dir).filter(F.col("split") == "train").drop("split")
+    return train, sampling.stratified_folds(train.select("customerID", "churn"), k=k).checkpoint(eager=True)
+
+
 def grid_search_tuning(spark: SparkSession, tables_dir: str, grids: dict | None = None, k: int = 5,
                        parallelism: int = 4) -> DataFrame:
     """Cross-validate every grid point of each family, mark each family's best and refit it.
 
     One row per (model, params): params as JSON with sorted keys, the mean
     cross-validated AUC, and is_best for exactly one row per model (ties to the
-    first point in grid order).  Each family's best is refitted on all training rows
-    and stored as a model of its own run.
+    first point in grid order).  Each point is recorded as a run below its family's
+    search run.  The best is refitted on all training rows, stored under the search run
+    and registered as a new model version.
     """
-    grids = grids or training.GRIDS
-    train = split_frame(spark, tables_dir).filter(F.col("split") == "train").drop("split").cache()
-    folds = sampling.stratified_folds(train.select("customerID", "churn"), k=k).cache()
-    rows = []
-    for family, grid in grids.items():
-        weighting = training.BASELINE_PRESETS[family].weighting
-        results = training.tune(train, folds, family, training.grid_points(grid), weighting, k, parallelism)
-        best = max(range(len(results)), key=lambda i: (results[i][1], -i))
-        for i, (params, auc) in enumerate(results):
-            rows.append((family, training.params_json(params), float(auc), i == best))
-        params = results[best][0]
-        model = training.fit_model(train, training.Preset(family, params, weighting))
-        model.write().overwrite().save(f"{model_root(spark)}/{run_id(tables_dir, family, 'grid')}")
+    train, folds = _training_rows(spark, tables_dir, k)
+    rows, runs, registered = [], [], []
+    with training.Folds(train, folds, k, parallelism) as encoded:
+        for family, grid in (grids or training.GRIDS).items():
+            weighting = training.BASELINE_PRESETS[family].weighting
+            search = Run("churn_grid_search", f"{family}_grid_search")
+            results = training.tune(encoded, family, training.grid_points(grid), weighting)
+            best = max(range(len(results)), key=lambda i: (results[i][1], -i))
+            for i, (params, auc) in enumerate(results):
+                rows.append((family, training.params_json(params), float(auc), i == best))
+                runs.append(Run(search.experiment, f"{family}_{i}", params, {"mean_cv_auc": auc}, parent=search.run_uuid))
+            search.params, search.metrics = results[best][0], {"mean_cv_auc": results[best][1]}
+            model = training.fit_model(train, training.Preset(family, search.params, weighting))
+            model.write().save(f"{model_root(spark)}/{search.run_uuid}")
+            search.end_time = now_ms()
+            runs.append(search)
+            registered.append((REGISTERED_NAMES[family], search.run_uuid, search.start_time))
+    log_runs(spark, tables_dir, runs)
+    _register(spark, tables_dir, registered)
     return spark.createDataFrame(rows, "model string, params string, mean_cv_auc double, is_best boolean")
 
 
 def tpe_search_tuning(spark: SparkSession, tables_dir: str, max_evals: int = 50, k: int = 5,
                       spaces: dict | None = None, seed: int = 42) -> DataFrame:
-    """Guided search of each family's space; one row per trial with its parameters and loss."""
-    spaces = spaces or training.SPACES
-    train = split_frame(spark, tables_dir).filter(F.col("split") == "train").drop("split").cache()
-    folds = sampling.stratified_folds(train.select("customerID", "churn"), k=k).cache()
-    rows = []
-    for family, space in spaces.items():
-        weighting = training.BASELINE_PRESETS[family].weighting
-        trials = training.guided_search(train, folds, family, space, weighting, max_evals, seed=seed, k=k)
-        best = min(range(len(trials)), key=lambda i: (trials[i][1], i))
-        for i, (params, loss) in enumerate(trials):
-            rows.append((family, i, training.params_json(params), -loss, loss, i == best))
+    """Guided search of each family's space; one row per trial with its parameters and loss.
+
+    Each trial is recorded as a run below its family's search run.
+    """
+    train, folds = _training_rows(spark, tables_dir, k)
+    rows, runs = [], []
+    with training.Folds(train, folds, k) as encoded:
+        for family, space in (spaces or training.SPACES).items():
+            weighting = training.BASELINE_PRESETS[family].weighting
+            search = Run(f"hyperopt_{family}", f"{family}_search")
+            trials = training.guided_search(encoded, family, space, weighting, max_evals, seed=seed)
+            best = min(range(len(trials)), key=lambda i: (trials[i][1], i))
+            for i, (params, loss) in enumerate(trials):
+                rows.append((family, i, training.params_json(params), -loss, loss, i == best))
+                runs.append(Run(search.experiment, f"trial_{i}", params, {"mean_cv_auc": -loss, "loss": loss}, parent=search.run_uuid))
+            search.params, search.metrics = trials[best][0], {"mean_cv_auc": -trials[best][1]}
+            search.end_time = now_ms()
+            runs.append(search)
+    log_runs(spark, tables_dir, runs)
     return spark.createDataFrame(
         rows, "model string, trial int, params string, mean_cv_auc double, loss double, is_best boolean")
+
+
+#: A grid and spaces of cheap models, for a search that takes minutes.
+SMALL_GRIDS = {
+    "logistic_regression": {"C": [0.1, 1, 10]},
+    "random_forest": {"n_estimators": [20], "max_depth": [5, 10]},
+}
+SMALL_SPACES = {"logistic_regression": training.SPACES["logistic_regression"]}
+
+
+def grid_search_small(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The grid search over five points of the two cheaper families, with three folds."""
+    return grid_search_tuning(spark, tables_dir, SMALL_GRIDS, k=3)
+
+
+def guided_search_small(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The guided search of the logistic family: twelve trials, two of them guided, with three folds."""
+    return tpe_search_tuning(spark, tables_dir, max_evals=12, k=3, spaces=SMALL_SPACES)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabflow.session import job_dir
 from tabflow.sources.schemas import TABLES
@@ -19,6 +20,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def table_state(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A short text that changes whenever the files of a stored table do."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = read_table(spark, tables_dir, name).select(file.alias("file")).distinct()
+    total = files.agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]
+    return f"{table_path(tables_dir, name)}@{total}"
+
+
 def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
     """Customer extracts from CSV files with a header row, read with the declared schema.
 
@@ -60,7 +69,7 @@ def write_snapshot(df: DataFrame, table_dir: str) -> str:
     newest complete one.  A snapshot is complete once its ``_SUCCESS`` marker exists.
     """
     spark = df.sparkSession
-    path = f"{table_dir.rstrip('/')}/snapshot={_snapshot_id(spark)}"
+    path = f"{table_dir.rstrip('/')}/snapshot={snapshot_id(spark)}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -72,8 +81,8 @@ def publish(df: DataFrame, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _snapshot_id(spark: SparkSession) -> str:
-    # Sortable by time, unique across writers.
+def snapshot_id(spark: SparkSession) -> str:
+    """A new id, sortable by time and unique across writers."""
     now = spark.sql("select unix_micros(current_timestamp())").first()[0]
     return f"{now:020d}-{uuid.uuid4().hex[:8]}"
 

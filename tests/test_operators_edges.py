@@ -201,12 +201,13 @@ def test_customer_csv_round_trip(spark, sf0001, tmp_path):
 
 def test_metric_log_lines_read_back(spark, sf0001, tmp_path):
     from tabflow.plans import monitoring as jobs
-    from tabflow.sources.metric_log import read_log_files
+    from tabflow.sources.metric_log import read_log, read_log_files
 
     log_dir = str(tmp_path / "log")
     lines = jobs.write_metric_log_lines(spark, sf0001, log_dir=log_dir)
     jobs.write_metric_log_lines(spark, sf0001, log_dir=log_dir)
-    back = read_log_files(spark, f"{log_dir}/*/*/*/*.txt")
+    back = read_log(spark, log_dir)
+    assert spark.read.text(log_dir).count() == lines.count()
     assert back.count() == lines.count()
     from tabflow.plans.predictions import batch_metrics
 
