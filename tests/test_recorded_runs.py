@@ -7,6 +7,8 @@ from tabflow.operators import tracking, training
 from tabflow.plans import customers, models
 from tabflow.plans.monitoring import log_batch_metrics_to_run
 from tabflow.plans.runs import recorded
+from tabflow.session import job_dir
+from tabflow.sources.metric_log import read_log
 from tabflow.sources.tables import table_state
 
 FAMILY = "logistic_regression"
@@ -64,3 +66,20 @@ def test_monitoring_points_are_added_once(spark, sf0001):
     log_batch_metrics_to_run(spark, sf0001)
     assert recorded(spark, sf0001, "metrics").join(keys, ["run_uuid", "key", "step"], "left_semi").count() == once
     assert keys.join(recorded(spark, sf0001, "metrics"), ["run_uuid", "key", "step"], "left_anti").count() == 0
+
+
+def test_holdout_monitoring_keeps_its_history(spark, sf0001, monkeypatch):
+    models.churn_training_run(spark, sf0001, [FAMILY])
+    monkeypatch.setattr(models, "trained_models", lambda *_: {})  # the one family that is monitored is trained
+    name = models.REGISTERED_NAMES[FAMILY]
+
+    def logged():
+        log = read_log(spark, job_dir(spark, "metric_log", sf0001)).where(F.col("series") == name).count()
+        points = recorded(spark, sf0001, "metrics").where(F.col("key").startswith(f"monitoring_f1_{name}_v")).count()
+        return log, points
+
+    batches = models.holdout_monitoring_job(spark, sf0001).collect()
+    assert sorted(r.batch_id for r in batches) == list(range(len(batches))) and all(0 <= r.f1 <= 1 for r in batches)
+    log, points = logged()
+    models.holdout_monitoring_job(spark, sf0001)
+    assert logged() == (log + len(batches), points + len(batches))
