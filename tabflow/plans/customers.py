@@ -17,7 +17,8 @@ from tabflow.functions.vocabulary import (
 from tabflow.operators import clean, features, sampling
 from tabflow.operators.evaluation import correlation_matrix as _correlation
 from tabflow.session import job_dir, storage_root, tune_optimizer
-from tabflow.sources.tables import latest_snapshot, read_table, write_snapshot
+from tabflow.sources.schemas import SUBSCRIBERS
+from tabflow.sources.tables import latest_snapshot, read_customer_csv, read_table, write_snapshot
 
 
 def raw_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,6 +71,20 @@ def ingest_subscribers(spark: SparkSession, tables_dir: str, store: str | None =
     return upsert_current(spark, store or job_dir(spark, "subscribers", tables_dir), valid, invalid)
 
 
+def import_customer_csv(spark: SparkSession, files: str, store: str | None = None) -> DataFrame:
+    """Load customer extracts delivered as CSV ``files`` into a typed table and return it.
+
+    Malformed records go to ``<store>/quarantine`` with their file name and raw text.
+    """
+    store = store or job_dir(spark, "customer_files", files)
+    storage_root(spark)
+    records = read_customer_csv(spark, files).checkpoint(eager=True)
+    broken = F.col("malformed").isNotNull()
+    write_snapshot(records.where(broken).select("file", F.col("malformed").alias("record")), f"{store}/quarantine")
+    path = write_snapshot(records.where(~broken).select(SUBSCRIBERS.fieldNames()), f"{store}/customers")
+    return spark.read.schema(SUBSCRIBERS).parquet(path)
+
+
 def profile_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column counts, distinct customers and the five smallest customer ids."""
     return clean.profile(raw_subscribers(spark, tables_dir), "customerID")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.session import job_dir
-from tabflow.sources.schemas import TABLES
+from tabflow.sources.schemas import SUBSCRIBERS, TABLES
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -29,14 +29,23 @@ def table_state(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Customer extracts from CSV files with a header row, read with the declared schema.
+    """Customer extracts from CSV files with a header line each, with the table's column types.
 
-    No type inference: TotalCharges stays text until it is parsed, and a malformed
-    row gives nulls in the fields it breaks rather than failing the read.
+    Adds ``file`` and ``malformed``: the raw text of a record that has not one field per
+    column or whose numbers or time do not parse, else null.  Text is kept as it is, line
+    breaks and outer spaces included; empty fields are null.  Times are UTC.  A record may
+    span lines, so one task reads a whole file: deliver large extracts as many files.
     """
-    from tabflow.sources.schemas import SUBSCRIBERS
-
-    return spark.read.csv(path, header=True, schema=SUBSCRIBERS, mode="PERMISSIVE")
+    # Charges are read as decimals because "NaN" and "Infinity" count as doubles.
+    types = {"MonthlyCharges": "decimal(38,18)"}
+    fields = [f"`{f.name}` {types.get(f.name, f.dataType.simpleString())}" for f in SUBSCRIBERS]
+    records = spark.read.option("timeZone", "UTC").csv(
+        path, schema=", ".join([*fields, "malformed string"]), header=True, multiLine=True, mode="PERMISSIVE",
+        columnNameOfCorruptRecord="malformed", escape='"', ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+    )
+    return records.withColumn("MonthlyCharges", F.col("MonthlyCharges").cast("double")).withColumn(
+        "file", F.col("_metadata.file_path"))
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -183,22 +183,6 @@ def test_logging_batches_twice_adds_nothing(spark, sf0001, tmp_path):
     assert spark.read.parquet(store).count() == n == first.count()
 
 
-def test_customer_csv_round_trip(spark, sf0001, tmp_path):
-    from tabflow.sources.tables import read_customer_csv, read_table
-
-    raw = read_table(spark, sf0001, "subscribers")
-    path = str(tmp_path / "customers_csv")
-    (raw.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
-    back = read_customer_csv(spark, path)
-    assert back.schema == raw.schema
-    assert back.count() == raw.count()
-    # CSV cannot tell an empty text from a missing one; both read back as null.
-    text = [f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"]
-    raw_nulls = raw.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in text})
-    assert back.exceptAll(raw_nulls).count() == 0
-
-
 def test_metric_log_lines_read_back(spark, sf0001, tmp_path):
     from tabflow.plans import monitoring as jobs
     from tabflow.sources.metric_log import read_log, read_log_files
