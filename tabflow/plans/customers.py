@@ -256,9 +256,11 @@ def jitter_numeric(spark: SparkSession, tables_dir: str, n: int = 100, seed: int
     )
 
 
+def correlations(current: DataFrame) -> DataFrame:
+    """Pearson correlation of the 20 columns of current subscribers in ordinal form, label included."""
+    return _correlation(ordinal_frame(current), ["SeniorCitizen", *TEXT_FEATURES, *SCALED_NUMERICS, "churn"])
+
+
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of the 20 ordinal-coded columns, label included."""
-    coded = ordinal_frame(current_subscribers(spark, tables_dir))
-    cols = ["SeniorCitizen", *TEXT_FEATURES, *SCALED_NUMERICS, "churn"]
-    return _correlation(coded, cols)
-
+    return correlations(current_subscribers(spark, tables_dir))

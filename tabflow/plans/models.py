@@ -9,26 +9,26 @@ over the same rows and train only if there is none.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.vocabulary import NUMERIC_FEATURES
 from tabflow.operators import evaluation as ev
-from tabflow.operators import features, lifecycle, sampling, training
+from tabflow.operators import clean, features, lifecycle, sampling, training
 from tabflow.plans import customers
 from tabflow.plans.monitoring import log_metric_points
 from tabflow.plans.runs import Run, log_runs, now_ms, recorded
 from tabflow.session import job_dir, storage_root
 from tabflow.sources.tables import latest_snapshot, publish, read_table, table_state, write_snapshot
 
-REGISTERED_NAMES = {
-    "logistic_regression": "churn_logistic_regression",
-    "random_forest": "churn_random_forest",
-    "xgboost": "churn_xgboost",
-}
+#: The experiment that holds the baseline training runs.
+TRAINING_EXPERIMENT = "churn_model_comparison"
+MODEL_TYPES = {"logistic_regression": "LogisticRegression", "random_forest": "RandomForest", "xgboost": "XGBoost"}
 
 
 def model_root(spark: SparkSession) -> str:
@@ -77,36 +77,53 @@ def cross_validate(spark: SparkSession, tables_dir: str, c: float = 1.0, k: int
     return spark.createDataFrame(rows, "fold int, n_held_out bigint, roc_auc double")
 
 
-def churn_training_run(spark: SparkSession, tables_dir: str, families=tuple(training.FAMILIES)) -> DataFrame:
-    """Train, evaluate, record, store and register the three baseline classifiers.
+@dataclass
+class Training:
+    """Models fitted on one held-out split: a run for each, and the test rows."""
+
+    runs: list[Run]
+    n_train: int
+    n_test: int
+    test: DataFrame
+
 
-    One held-out split; preprocessing fitted on the training rows and shared by all
-    families.  For each family the job fits the classifier, stores it as a run of its
-    own with params, metrics and tags, writes feature importance, confusion matrix and
-    ROC curve as the run's artifacts, and registers the run as a new model version.
-    Families are fitted concurrently.
+def _train(spark: SparkSession, tables_dir: str, labelled: DataFrame, families: Sequence[str], data: str) -> Training:
+    """Fit the baseline classifiers on labelled rows and record each as a run of its own.
+
+    Preprocessing is fitted on the training rows and shared by all families, which are
+    fitted concurrently.  Each model is stored, and its result tables lie under the run's
+    ``artifact_uri``.  ``data`` names the rows in the run's tags.
     """
-    state = table_state(spark, tables_dir, "subscribers")
-    split = split_frame(spark, tables_dir)
+    split = sampling.train_test_split(labelled, "customerID", 0.2, 42).checkpoint(eager=True)
     frame = training.training_frame(split.filter(F.col("split") == "train"))
     test = split.filter(F.col("split") == "test")
     n_train, n_test = frame.rows.count(), test.count()
+    correlations = customers.correlations(split).checkpoint(eager=True)
 
     def one(family: str) -> Run:
-        preset, run = training.BASELINE_PRESETS[family], Run(REGISTERED_NAMES[family], family)
+        preset, run = training.BASELINE_PRESETS[family], Run(TRAINING_EXPERIMENT, family)
         model = training.fit_classifier(frame, preset)
         model.write().save(f"{model_root(spark)}/{run.run_uuid}")
         scored = training.positive_probability(model, test, ["customerID", "churn"]).withColumnRenamed("churn", "label")
         scored = scored.withColumn("model", F.lit(family)).checkpoint(eager=True)
         metrics = ev.evaluate(scored, ["model"], small_groups=False).first()
         run.metrics = {key: metrics[key] for key in ("accuracy", "precision", "recall", "f1", "roc_auc")}
-        run.params = {**preset.params, "class_weight": preset.weighting}
-        run.tags = {"model_family": family, "training_data": state, "n_train": str(n_train), "n_test": str(n_test)}
+        weighting = {"class_weight": preset.weighting} if preset.weighting else {}
+        run.params = {"model_type": MODEL_TYPES[family], **preset.params, **weighting}
+        run.tags = {
+            "model_type": MODEL_TYPES[family], "model_stage": "baseline", "model_family": family,
+            "training_data": data, "n_train": str(n_train), "n_test": str(n_test),
+        }
         run.artifact_uri = f"{job_dir(spark, 'artifacts', tables_dir)}/{run.run_uuid}"
         importance = training.feature_importance(model, training.model_feature_names(model))
-        spark.createDataFrame(importance, "feature string, importance double").write.parquet(f"{run.artifact_uri}/feature_importance")
-        ev.confusion_matrix(scored, ["model"]).write.parquet(f"{run.artifact_uri}/confusion_matrix")
-        ev.roc_curve(scored, ["model"]).write.parquet(f"{run.artifact_uri}/roc_curve")
+        tables = {
+            "feature_importance": spark.createDataFrame(importance, "feature string, importance double"),
+            "confusion_matrix": ev.confusion_matrix(scored, ["model"]),
+            "roc_curve": ev.roc_curve(scored, ["model"]),
+            "correlation_matrix": correlations,
+        }
+        for name, table in tables.items():
+            table.write.parquet(f"{run.artifact_uri}/{name}")
         run.end_time = now_ms()
         return run
 
@@ -116,14 +133,96 @@ def churn_training_run(spark: SparkSession, tables_dir: str, families=tuple(trai
     finally:
         frame.release()
     log_runs(spark, tables_dir, runs)
-    _register(spark, tables_dir, [(run.experiment, run.run_uuid, run.start_time) for run in runs])
-    rows = [(run.name, n_train, n_test, *run.metrics.values()) for run in runs]
+    return Training(runs, n_train, n_test, test)
+
+
+def _train_current(spark: SparkSession, tables_dir: str, families: Sequence[str]) -> Training:
+    """Train on the current subscribers and put each model into Production."""
+    state = table_state(spark, tables_dir, "subscribers")
+    trained = _train(spark, tables_dir, customers.labelled_subscribers(spark, tables_dir), families, state)
+    _register(spark, tables_dir, trained.runs)
+    return trained
+
+
+def churn_training_run(spark: SparkSession, tables_dir: str, families: Sequence[str] = training.FAMILIES) -> DataFrame:
+    """Train, evaluate, record, store and register the three baseline classifiers on one held-out split."""
+    trained = _train_current(spark, tables_dir, families)
+    rows = [(run.name, trained.n_train, trained.n_test, *run.metrics.values()) for run in trained.runs]
     return spark.createDataFrame(
         rows, "model string, n_train bigint, n_test bigint, accuracy double, precision double, recall double, "
               "f1 double, roc_auc double",
     )
 
 
+#: What the report of recorded runs shows of each run.
+REPORTED = {
+    "param": ["model_type", "max_iter", "class_weight", "n_estimators", "max_depth", "min_samples_split", "learning_rate"],
+    "tag": ["model_type", "model_stage"],
+    "metric": ["accuracy", "precision", "recall", "f1", "roc_auc"],
+    "artifact": ["confusion_matrix", "feature_importance", "correlation_matrix", "roc_curve"],
+}
+
+
+def record_training_runs(spark: SparkSession, tables_dir: str, families: Sequence[str] = training.FAMILIES) -> DataFrame:
+    """Train the baseline classifiers and read back what the tracking tables hold of the new runs.
+
+    One row per (model, kind, key): params and tags as text, metrics and the row counts of
+    the stored result tables as numbers.
+    """
+    ids = [run.run_uuid for run in _train_current(spark, tables_dir, families).runs]
+    runs = recorded(spark, tables_dir, "runs").where(F.col("run_uuid").isin(ids))
+    named = runs.select("run_uuid", F.col("run_name").alias("model"))
+
+    def rows(kind: str, table: DataFrame, text: Column, number: Column) -> DataFrame:
+        shown = table.where(F.col("key").isin(REPORTED[kind])).join(F.broadcast(named), "run_uuid")
+        return shown.select("model", F.lit(kind).alias("kind"), "key", text.alias("text"), number.alias("number"))
+
+    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
+    out = rows("param", recorded(spark, tables_dir, "params"), F.col("value"), no_number)
+    out = out.unionByName(rows("tag", recorded(spark, tables_dir, "tags"), F.col("value"), no_number))
+    out = out.unionByName(rows("metric", recorded(spark, tables_dir, "metrics"), no_text, F.col("value")))
+    for run in runs.collect():
+        for name in REPORTED["artifact"]:
+            size = spark.read.parquet(f"{run.artifact_uri}/{name}").agg(F.count(F.lit(1)).cast("double").alias("value"))
+            stored = size.select(F.lit(run.run_uuid).alias("run_uuid"), F.lit(name).alias("key"), "value")
+            out = out.unionByName(rows("artifact", stored, no_text, F.col("value")))
+    return out
+
+
+def retrain_and_promote(spark: SparkSession, tables_dir: str, cutoff: str = "2026-07-01 00:00:00 UTC",
+                        threshold: float = 0.75, families: Sequence[str] = training.FAMILIES) -> DataFrame:
+    """Train on the extracts before ``cutoff``, then on all, and promote each model that passes the gate.
+
+    A model passes when its test ROC AUC is above ``threshold``: it replaces its name's
+    Production version.  One row per (model, training), read after both: the version's
+    stage, and its ROC AUC measured again with the stored model.
+    """
+    raw = customers.raw_subscribers(spark, tables_dir)
+    state = table_state(spark, tables_dir, "subscribers")
+    storage_root(spark)
+    trainings = []
+    for number, rows in enumerate((raw.where(F.col("extracted_at") < F.lit(cutoff).cast("timestamp")), raw), 1):
+        labelled = clean.current_customers(rows).checkpoint(eager=True).where(F.col("churn").isNotNull())
+        trained = _train(spark, tables_dir, labelled, families, f"{state} retraining {number}")
+        passed = {run.run_uuid for run in trained.runs if (run.metrics["roc_auc"] or 0) > threshold}
+        _register(spark, tables_dir, trained.runs, passed)
+        trainings.append((number, trained, passed))
+    ids = [run.run_uuid for _, trained, _ in trainings for run in trained.runs]
+    versions = {v.run_id: v for v in current_registry(spark, tables_dir).where(F.col("run_id").isin(ids)).collect()}
+    out = []
+    for number, trained, passed in trainings:
+        for run in trained.runs:
+            version = versions[run.run_uuid]
+            scored = training.positive_probability(load_registered(spark, version.source), trained.test, ["churn"])
+            again = ev.roc_auc(scored.withColumn("model", F.lit(run.name)), ["model"], label="churn").first()
+            out.append((run.name, number, version.version, trained.n_train, trained.n_test, run.metrics["roc_auc"],
+                        run.run_uuid in passed, version.current_stage, again.roc_auc))
+    return spark.createDataFrame(
+        out, "model string, training int, version int, n_train bigint, n_test bigint, roc_auc double, passed boolean, "
+             "current_stage string, roc_auc_reloaded double",
+    )
+
+
 def registry_dir(spark: SparkSession, tables_dir: str) -> str:
     return job_dir(spark, "registry", tables_dir)
 
@@ -134,14 +233,18 @@ def current_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(snap) if snap else read_table(spark, tables_dir, "model_versions")
 
 
-def _register(spark: SparkSession, tables_dir: str, runs: list[tuple[str, str, int]]) -> None:
-    """Register each (model name, run id, start time) as a new Production version, in a new snapshot."""
+def _register(spark: SparkSession, tables_dir: str, runs: Sequence[Run], passed: Collection[str] | None = None) -> None:
+    """Register each run's model as a new version of ``run.name``, in a new registry snapshot.
+
+    Versions of the runs in ``passed`` (default: all) go to Production in place of earlier
+    ones; the others are archived.
+    """
     versions, now = current_registry(spark, tables_dir), now_ms()
-    requests = spark.createDataFrame(runs, "name string, run_uuid string, start_time bigint")
+    rows = [(run.name, run.run_uuid, run.start_time, passed is None or run.run_uuid in passed) for run in runs]
+    requests = spark.createDataFrame(rows, "name string, run_uuid string, start_time bigint, passed boolean")
     registered = lifecycle.register_versions(versions, requests, now).checkpoint(eager=True)
-    new = registered.join(versions.select("name", "version"), ["name", "version"], "left_anti")
-    passed = new.select("name", "version", F.lit(True).alias("passed"))
-    write_snapshot(lifecycle.promote(registered, passed, now), registry_dir(spark, tables_dir))
+    new = registered.join(requests.select(F.col("run_uuid").alias("run_id"), "passed"), "run_id")
+    write_snapshot(lifecycle.promote(registered, new.select("name", "version", "passed"), now), registry_dir(spark, tables_dir))
 
 
 def newest_training_runs(spark: SparkSession, tables_dir: str) -> dict[str, str]:
@@ -160,7 +263,7 @@ def trained_models(spark: SparkSession, tables_dir: str) -> dict[str, PipelineMo
     runs = newest_training_runs(spark, tables_dir)
     missing = [f for f in training.FAMILIES if f not in runs]
     if missing:
-        churn_training_run(spark, tables_dir, missing)
+        _train_current(spark, tables_dir, missing)
         runs = newest_training_runs(spark, tables_dir)
     return {f: PipelineModel.load(f"{model_root(spark)}/{runs[f]}") for f in training.FAMILIES}
 
@@ -240,7 +343,7 @@ def export_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def holdout_monitoring_job(spark: SparkSession, tables_dir: str, model_name: str = "churn_logistic_regression",
+def holdout_monitoring_job(spark: SparkSession, tables_dir: str, model_name: str = "logistic_regression",
                            size: int = 100) -> DataFrame:
     """Score the saved holdout with a name's Production model in batches of 100 customers.
 
@@ -303,7 +406,7 @@ def grid_search_tuning(spark: SparkSession, tables_dir: str, grids: dict | None
             model.write().save(f"{model_root(spark)}/{search.run_uuid}")
             search.end_time = now_ms()
             runs.append(search)
-            registered.append((REGISTERED_NAMES[family], search.run_uuid, search.start_time))
+            registered.append(replace(search, name=family))
     log_runs(spark, tables_dir, runs)
     _register(spark, tables_dir, registered)
     return spark.createDataFrame(rows, "model string, params string, mean_cv_auc double, is_best boolean")

@@ -35,7 +35,7 @@ def test_training_twice_gives_two_versions_and_leaves_the_first_model(spark, sf0
     assert len(new) == 2 and new[0].run_uuid == first.run_uuid
     assert scores(first.run_uuid) == first_scores
 
-    name = models.REGISTERED_NAMES[FAMILY]
+    name = FAMILY
     versions = {r.run_id: r for r in models.current_registry(spark, sf0001).where(F.col("name") == name).collect()}
     assert versions[new[1].run_uuid].version == versions[new[0].run_uuid].version + 1
     assert [r.run_id for r in versions.values() if r.current_stage == "Production"] == [new[1].run_uuid]
@@ -71,7 +71,7 @@ def test_monitoring_points_are_added_once(spark, sf0001):
 def test_holdout_monitoring_keeps_its_history(spark, sf0001, monkeypatch):
     models.churn_training_run(spark, sf0001, [FAMILY])
     monkeypatch.setattr(models, "trained_models", lambda *_: {})  # the one family that is monitored is trained
-    name = models.REGISTERED_NAMES[FAMILY]
+    name = FAMILY
 
     def logged():
         log = read_log(spark, job_dir(spark, "metric_log", sf0001)).where(F.col("series") == name).count()
@@ -83,3 +83,31 @@ def test_holdout_monitoring_keeps_its_history(spark, sf0001, monkeypatch):
     log, points = logged()
     models.holdout_monitoring_job(spark, sf0001)
     assert logged() == (log + len(batches), points + len(batches))
+
+
+def test_recorded_run_is_read_back(spark, sf0001):
+    before = recorded(spark, sf0001, "runs").count()
+    out = models.record_training_runs(spark, sf0001, [FAMILY]).collect()
+    assert recorded(spark, sf0001, "runs").count() == before + 1
+    rows = {(r.kind, r.key): (r.text, r.number) for r in out}
+    assert len(rows) == len(out) == 14 and {r.model for r in out} == {FAMILY}
+    assert {k[1]: v[0] for k, v in rows.items() if k[0] == "param"} == {
+        "model_type": "LogisticRegression", "max_iter": "1000", "class_weight": "balanced"}
+    sizes = {k[1]: v[1] for k, v in rows.items() if k[0] == "artifact"}
+    assert sizes.pop("roc_curve") > 2
+    assert sizes == {"confusion_matrix": 4, "feature_importance": 30, "correlation_matrix": 400}
+
+
+def test_retraining_promotes_only_what_passes(spark, sf0001):
+    def stages():
+        rows = models.current_registry(spark, sf0001).where(F.col("name") == FAMILY).collect()
+        return {r.version: r.current_stage for r in rows}
+
+    first, second = sorted(models.retrain_and_promote(spark, sf0001, families=[FAMILY]).collect(), key=lambda r: r.training)
+    assert first.version < second.version and first.n_train < second.n_train
+    assert all(r.roc_auc_reloaded == r.roc_auc and r.passed == (r.roc_auc > 0.75) for r in (first, second))
+    assert (first.current_stage, second.current_stage) == ("Archived", "Production")
+    assert [v for v, stage in stages().items() if stage == "Production"] == [second.version]
+    failed = models.retrain_and_promote(spark, sf0001, threshold=1.0, families=[FAMILY]).collect()
+    assert {(r.passed, r.current_stage) for r in failed} == {(False, "Archived")}
+    assert [v for v, stage in stages().items() if stage == "Production"] == [second.version]

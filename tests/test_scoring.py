@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tabflow.operators import training
 from tabflow.plans import customers, models, requests
 from tabflow.streaming import jobs
 
@@ -17,7 +18,7 @@ def test_batch_scores_every_customer_per_production_model(spark, sf0001):
     assert ok.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     assert ok.filter((F.col("prediction") == 1) != (F.col("probability") >= 0.5)).count() == 0
     assert out.filter(F.col("error").isNotNull() & F.col("probability").isNotNull()).count() == 0
-    assert {"churn_logistic_regression", "churn_random_forest", "churn_xgboost"} <= set(per_model)
+    assert set(training.FAMILIES) <= set(per_model)
 
 
 def test_stream_answers_each_request_once(spark, sf0001):
