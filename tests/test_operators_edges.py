@@ -172,15 +172,16 @@ def test_gate_fails_on_threshold_missing_and_nan(spark):
     assert got == {"a": False, "b": False, "c": False, "d": True}
 
 
-def test_logging_batches_twice_adds_nothing(spark, sf0001, tmp_path):
+def test_logging_batches_twice_adds_nothing(spark, sf0001):
     from tabflow.plans import monitoring as jobs
+    from tabflow.plans.runs import new_run_id, recorded
 
-    store = str(tmp_path / "points")
-    first = jobs.log_batch_metrics_to_run(spark, sf0001, store=store)
+    run = new_run_id()
+    first = jobs.log_batch_metrics_to_run(spark, sf0001, run)
     assert first.columns == ["run_uuid", "key", "value", "step", "timestamp"]
-    n = spark.read.parquet(store).count()
-    jobs.log_batch_metrics_to_run(spark, sf0001, store=store)
-    assert spark.read.parquet(store).count() == n == first.count()
+    for _ in range(2):
+        assert recorded(spark, sf0001, "metrics").where(F.col("run_uuid") == run).count() == first.count() > 0
+        jobs.log_batch_metrics_to_run(spark, sf0001, run)
 
 
 def test_metric_log_lines_read_back(spark, sf0001, tmp_path):
