@@ -29,8 +29,6 @@ SINGLE = 191
 #: Neighbours of a word that the network sees, by distance.
 WINDOW = (-2, -1, 1, 2)
 WIDTH = 24
-#: One word in so many of every text is a training example.
-STRIDE = 16
 BLOCK = 4096
 
 
@@ -157,16 +155,20 @@ class Trainer:
         error[np.arange(len(own)), own] -= 1
         error /= len(own)
         back = (error @ net.outputs.T) * (1 - hidden**2)
+        # Slopes of the same (neighbour, class) are brought together and summed.
+        cells = (near + np.arange(len(WINDOW)) * CLASSES).ravel()
+        order = np.argsort(cells)
+        cells = cells[order]
+        first = np.flatnonzero(np.diff(cells, prepend=-1))
         inputs = np.zeros_like(net.inputs)
-        for i in range(len(WINDOW)):
-            np.add.at(inputs[i], near[:, i], back)
+        inputs.reshape(-1, WIDTH)[cells[first]] = np.add.reduceat(back[order // len(WINDOW)], first, axis=0)
         for part, past, slope in zip(net.parts(), self.past, [inputs, hidden.T @ error, error.sum(axis=0)]):
             past += slope**2
             part -= self.rate * slope / np.sqrt(past)
 
 
 def train_network(docs: DataFrame, classes: np.ndarray, rounds: int = 2) -> WindowNetwork:
-    """The network after ``rounds`` passes over every text of ``docs``, averaged over tasks."""
+    """The network after ``rounds`` passes over every word of ``docs``, averaged over tasks."""
     network = WindowNetwork.start()
     small = classes.astype(np.uint8)
     for turn in range(rounds):
@@ -178,7 +180,7 @@ def train_network(docs: DataFrame, classes: np.ndarray, rounds: int = 2) -> Wind
             for batch in batches:
                 for text in batch["text"]:
                     padded = _padded(small[slots.of(text)].astype(np.int64))
-                    at = np.arange(len(padded) * 7 % STRIDE if len(padded) > 4 + STRIDE else 0, len(padded) - 4, STRIDE)
+                    at = np.arange(len(padded) - 4)
                     near.append(_neighbours(padded, at))
                     own.append(padded[at + 2])
                     waiting += len(at)

@@ -301,6 +301,14 @@ def test_pseudo_likelihood(spark):
     assert ordered > shuffled + 0.3
 
 
+def test_network_learns_from_every_position(spark):
+    # Made up: chance decides every 16th word only; all words between follow a fixed cycle.
+    cycle, chance = "red green blue yellow".split(), random.Random(8)
+    texts = [" ".join(cycle[i % 4] if i % 16 else chance.choice("pqrs") for i in range(124)) for _ in range(400)]
+    rows = pseudo_likelihood.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert np.mean([r.mean_log_probability for r in rows]) > -1
+
+
 def test_network_probabilities_sum_to_one():
     network = pseudo_likelihood.WindowNetwork.start()
     near = np.random.default_rng(1).integers(0, 256, (1, 4)).repeat(255, axis=0)
