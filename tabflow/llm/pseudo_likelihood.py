@@ -1,10 +1,10 @@
 """Scoring documents by masked pseudo-likelihood.
 
 A small network predicts every word from the words on both sides of it; a document's
-score is the sum of the log-probabilities of its words.  The vocabulary is a fixed number
-of slots that words are hashed to.  Frequent slots are classes of their own, the others
-share classes by frequency.  The network gives the probability of a word's class from its
-neighbours; the counts over the whole corpus give that of its slot within the class.
+score is the sum of the log-probabilities of its words.  Every word of the corpus is
+counted, in a table that grows with the vocabulary.  Frequent words are classes of their
+own, the others share classes by frequency.  The network gives the probability of a word's
+class from its neighbours; the counts give that of the word within the class.
 
 Training runs where the data lie: every task goes over its own documents, starting from
 the same parameters, and the results are averaged by the number of examples.
@@ -15,34 +15,41 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from zlib import crc32
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLOTS = 1 << 18
+from tabflow.llm.storage import stored
+
 CLASSES = 256
-#: Classes of a single slot; class 0 stands for the space around a text.
+#: Classes of a single word; class 0 stands for the space around a text.
 SINGLE = 191
 #: Neighbours of a word that the network sees, by distance.
 WINDOW = (-2, -1, 1, 2)
 WIDTH = 24
 BLOCK = 4096
+#: Words that a task holds before it adds them up.
+COUNTED_AT_ONCE = 4_000_000
+
 
+class WordKeys(dict):
+    """64-bit keys of words, kept once they are worked out.
 
-class Slots(dict):
-    """Slots of words, kept once they are worked out."""
+    Even among a billion words, two that share a key are unlikely.
+    """
 
     LIMIT = 500_000
 
     def __missing__(self, word: str) -> int:
-        slot = self[word] = crc32(word.encode("utf-8", "surrogatepass")) % SLOTS
-        return slot
+        digest = blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+        key = self[word] = int.from_bytes(digest, "little", signed=True)
+        return key
 
     def of(self, text: str | None) -> np.ndarray:
-        """The slot of each word of a whole text, lower-cased; a null text has none."""
+        """The key of each word of a whole text, lower-cased; a null text has none."""
         words = (text or "").lower().split()
         if len(self) > self.LIMIT:
             self.clear()
@@ -50,44 +57,95 @@ class Slots(dict):
 
 
 @lru_cache(maxsize=1)
-def word_slots() -> Slots:
+def word_keys() -> WordKeys:
     """One table a process, so that later tasks find the words of earlier ones."""
-    return Slots()
+    return WordKeys()
+
 
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(word, n): how often each word occurs in all texts, by its key."""
 
-def slot_counts(docs: DataFrame) -> np.ndarray:
-    """How often each slot occurs in all texts."""
+    def counted(waiting: list[np.ndarray]) -> pd.DataFrame:
+        words, n = np.unique(np.concatenate(waiting), return_counts=True)
+        return pd.DataFrame({"word": words, "n": n})
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        slots, total = word_slots(), np.zeros(SLOTS, np.int64)
+        keys, waiting, size = word_keys(), [], 0
         for batch in batches:
             for text in batch["text"]:
-                np.add.at(total, slots.of(text), 1)
-        own = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": own, "n": total[own]})
+                waiting.append(keys.of(text))
+                size += len(waiting[-1])
+                if size >= COUNTED_AT_ONCE:
+                    yield counted(waiting)
+                    waiting, size = [], 0
+        if size:
+            yield counted(waiting)
 
-    counts = np.zeros(SLOTS, np.int64)
-    rows = docs.select("text").mapInPandas(work, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    found = rows.toPandas()  # one row a slot at most
-    counts[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return counts
+    found = docs.select("text").mapInPandas(work, "word long, n long")
+    return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def slot_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each slot, and the log-probability of the slot within its class.
+@dataclass
+class Vocabulary:
+    """Class and log-probability within the class of every word of the corpus.
 
-    Slots that do not occur count as seen once, so every text has a finite score.
+    Only words that occur more than once are listed, by key.  Any other word of the
+    corpus occurs once, and all of these are alike: they belong to the last class.
     """
-    order = np.argsort(-counts, kind="stable")
-    classes = np.empty(SLOTS, np.int64)
-    classes[order[:SINGLE]] = np.arange(1, SINGLE + 1)
-    seen = np.maximum(counts, 1).astype(np.float64)
-    rest = order[SINGLE:]
-    mass = np.cumsum(seen[rest])
-    shared = CLASSES - 1 - SINGLE
-    classes[rest] = SINGLE + 1 + np.minimum((mass / mass[-1] * shared).astype(np.int64), shared - 1)
-    within = np.log(seen) - np.log(np.bincount(classes, seen, CLASSES)[classes])
-    return classes, within.astype(np.float32)
+
+    words: np.ndarray
+    classes: np.ndarray
+    within: np.ndarray
+    once: float  # log-probability within the last class of a word that occurs once
+
+    @staticmethod
+    def of(words: np.ndarray, counts: np.ndarray, n_once: int) -> Vocabulary:
+        """From the words that occur more than once, and the number of the others."""
+        order = np.lexsort((words, -counts))
+        seen = counts[order].astype(np.float64)
+        classes = np.arange(1, len(order) + 1)
+        mass = np.cumsum(seen[SINGLE:])
+        shared = CLASSES - 1 - SINGLE
+        if len(mass):
+            classes[SINGLE:] = SINGLE + 1 + np.minimum((mass / (mass[-1] + n_once) * shared).astype(np.int64), shared - 1)
+        total = np.bincount(classes, seen, CLASSES)
+        total[-1] += n_once
+        within = np.log(seen) - np.log(total[classes])
+        by_key = np.argsort(words[order])
+        once = -float(np.log(max(total[-1], 1)))
+        return Vocabulary(words[order][by_key], classes[by_key].astype(np.uint8), within[by_key].astype(np.float32), once)
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, float]:
+        """The class of each word, and the sum of the log-probabilities within them."""
+        if not len(self.words):
+            return np.full(len(keys), CLASSES - 1, np.uint8), self.once * len(keys)
+        at = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
+        listed = self.words[at] == keys
+        total = self.within[at[listed]].sum(dtype=np.float64) + self.once * (len(keys) - listed.sum())
+        return np.where(listed, self.classes[at], np.uint8(CLASSES - 1)), float(total)
+
+
+def read_vocabulary(docs: DataFrame) -> Vocabulary:
+    """The vocabulary of all texts."""
+    counts = stored(word_counts(docs), "word-counts")
+    found = counts.where("n > 1").toArrow()
+    n_once = counts.where("n = 1").count()
+    return Vocabulary.of(found["word"].to_numpy(), found["n"].to_numpy(), n_once)
+
+
+def classified(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(doc_id, classes, within) of every row: a byte for the class of each word, and the
+    sum of the words' log-probabilities within their classes."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, known = word_keys(), shared.value
+        for batch in batches:
+            found = [known.look_up(keys.of(text)) for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "classes": [c.tobytes() for c, _ in found], "within": np.array([w for _, w in found], np.float64)})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(work, f"doc_id {kind}, classes binary, within double")
 
 
 @dataclass
@@ -130,8 +188,8 @@ class WindowNetwork:
         return chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
 
 
-def _padded(classes: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0, 0], classes, [0, 0]])
+def _padded(classes: bytes) -> np.ndarray:
+    return np.frombuffer(bytes(2) + classes + bytes(2), np.uint8).astype(np.int64)
 
 
 def _neighbours(padded: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -167,19 +225,21 @@ class Trainer:
             part -= self.rate * slope / np.sqrt(past)
 
 
-def train_network(docs: DataFrame, classes: np.ndarray, rounds: int = 2) -> WindowNetwork:
-    """The network after ``rounds`` passes over every word of ``docs``, averaged over tasks."""
+def train_network(texts: DataFrame, rounds: int = 2) -> WindowNetwork:
+    """The network after ``rounds`` passes over every word of ``texts``, averaged over tasks.
+
+    ``texts`` has the ``classes`` of each text's words.
+    """
     network = WindowNetwork.start()
-    small = classes.astype(np.uint8)
     for turn in range(rounds):
         start = network.flat()
 
         def work(batches: Iterator[pd.DataFrame], start: np.ndarray = start, turn: int = turn) -> Iterator[pd.DataFrame]:
-            slots, trainer, examples = word_slots(), Trainer(WindowNetwork.from_flat(start.copy())), 0
+            trainer, examples = Trainer(WindowNetwork.from_flat(start.copy())), 0
             near, own, waiting = [], [], 0
             for batch in batches:
-                for text in batch["text"]:
-                    padded = _padded(small[slots.of(text)].astype(np.int64))
+                for classes in batch["classes"]:
+                    padded = _padded(classes)
                     at = np.arange(len(padded) - 4)
                     near.append(_neighbours(padded, at))
                     own.append(padded[at + 2])
@@ -197,7 +257,7 @@ def train_network(docs: DataFrame, classes: np.ndarray, rounds: int = 2) -> Wind
             if examples:
                 yield pd.DataFrame({"i": np.arange(len(values)), "total": values * examples, "n": examples})
 
-        sums = docs.select("text").mapInPandas(work, "i int, total double, n long").groupBy("i").agg((F.sum("total") / F.sum("n")).alias("value"))
+        sums = texts.select("classes").mapInPandas(work, "i int, total double, n long").groupBy("i").agg((F.sum("total") / F.sum("n")).alias("value"))
         mean = sums.toPandas()  # one row a parameter
         if len(mean):
             network = WindowNetwork.from_flat(mean.sort_values("i")["value"].to_numpy())
@@ -212,26 +272,21 @@ def score_documents(docs: DataFrame, rounds: int = 2) -> DataFrame:
     are scored alike, other columns are left out, and an empty table gives an empty
     result.
     """
-    classes, within = slot_classes(slot_counts(docs))
-    network = train_network(docs, classes, rounds)
-    small = classes.astype(np.uint8)
+    texts = stored(classified(docs, read_vocabulary(docs)), "word-classes")
+    network = train_network(texts, rounds)
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        slots = word_slots()
         for batch in batches:
-            totals, sizes = [], []
-            for text in batch["text"]:
-                own = slots.of(text)
-                padded = _padded(small[own].astype(np.int64))
-                total = float(within[own].sum(dtype=np.float64))
-                for start in range(0, len(own), BLOCK):
-                    at = np.arange(start, min(start + BLOCK, len(own)))
+            totals = []
+            for classes, total in zip(batch["classes"], batch["within"]):
+                padded = _padded(classes)
+                for start in range(0, len(classes), BLOCK):
+                    at = np.arange(start, min(start + BLOCK, len(classes)))
                     total += float(network.log_probabilities(_neighbours(padded, at), padded[at + 2]).sum(dtype=np.float64))
                 totals.append(total)
-                sizes.append(len(own))
-            n = np.array(sizes, np.int64)
+            n = batch["classes"].map(len).astype(np.int64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": n, "log_likelihood": np.array(totals, np.float64)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInPandas(work, f"doc_id {kind}, n_words long, log_likelihood double")
+    scored = texts.mapInPandas(work, f"doc_id {kind}, n_words long, log_likelihood double")
     return scored.withColumn("mean_log_probability", F.try_divide("log_likelihood", "n_words"))

@@ -313,8 +313,24 @@ def test_network_probabilities_sum_to_one():
     network = pseudo_likelihood.WindowNetwork.start()
     near = np.random.default_rng(1).integers(0, 256, (1, 4)).repeat(255, axis=0)
     assert np.exp(network.log_probabilities(near, np.arange(1, 256))).sum() == pytest.approx(1, abs=1e-4)
-    classes, within = pseudo_likelihood.slot_classes(np.arange(pseudo_likelihood.SLOTS) % 50)
-    assert np.allclose(np.bincount(classes, np.exp(within), 256)[1:], 1, atol=1e-3)
+    n = 1 << 18
+    known = pseudo_likelihood.Vocabulary.of(np.arange(n) * 7 - n, np.arange(n) % 50 + 2, 1000)
+    within = np.bincount(known.classes, np.exp(known.within), 256)
+    within[-1] += 1000 * np.exp(known.once)
+    assert np.allclose(within[1:], 1, atol=1e-3)
+
+
+def test_every_word_has_its_own_count(spark):
+    # Made up: more distinct words than 18 bits can tell apart, each as often as its number says.
+    texts = [" ".join(f"w{i}" for i in range(start, start + 3000) for _ in range(1 + i % 3)) for start in range(0, 300_000, 3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = pseudo_likelihood.word_counts(docs).groupBy("n").count().collect()
+    assert {r.n: r["count"] for r in counts} == {1: 100_000, 2: 100_000, 3: 100_000}
+    known = pseudo_likelihood.read_vocabulary(docs)
+    assert len(known.words) == 200_000
+    keys = pseudo_likelihood.word_keys()
+    (_, once), (_, thrice) = known.look_up(keys.of("w0")), known.look_up(keys.of("w299999"))
+    assert once == known.once and thrice != once
 
 
 def test_chat_round_trip(spark):
