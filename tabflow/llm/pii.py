@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 #: Characters before and after a span in which context words are looked for.
 CONTEXT = 40
+#: No pattern matches fewer characters.
+SHORTEST = 4
 
 
 def luhn(digits: Column) -> Column:
@@ -139,27 +141,42 @@ SPAN = "array<struct<start: long, kind_no: int, end: long, score: double>>"
 def _spans(text: Column, kind_no: int, kind: Kind, base: bool) -> Column:
     """Confirmed matches of one kind, with code point positions, end exclusive.
 
-    The pieces between the matches give the positions and the context.
+    The pieces between the matches give the positions.  Context words count anywhere
+    within reach of a match, also beyond or inside other matches.
     """
     pattern = F.lit(kind.pattern)
     pieces = F.split(text, kind.pattern, -1)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     matches = F.arrays_zip(found.alias("span"), F.slice(pieces, F.lit(1), F.size(pieces) - 1).alias("before"), F.slice(pieces, F.lit(2), F.size(pieces) - 1).alias("after"))
 
+    def with_context(every: Column) -> Column:
+        """Each match with the text after it, which may run over some of the next matches."""
+
+        def following(match: Column, i: Column) -> Column:
+            near = F.slice(every, i + 2, F.lit(CONTEXT // SHORTEST))
+            more = F.transform(near, lambda x: F.concat(x["span"], F.substring(x["after"], 1, CONTEXT)))
+            after = F.concat(F.substring(match["after"], 1, CONTEXT), F.array_join(more, ""))
+            return F.struct(match["span"].alias("span"), match["before"].alias("before"), F.substring(after, 1, CONTEXT).alias("after"))
+
+        return F.transform(every, following)
+
     def add(state: Column, match: Column) -> Column:
-        span, before, after = match["span"], match["before"], match["after"]
-        start = state["position"] + F.char_length(before)
+        span, after = match["span"], match["after"]
+        before = F.concat(state["tail"], match["before"])
+        start = state["position"] + F.char_length(match["before"])
         end = start + F.char_length(span)
         near = F.lower(F.concat_ws(" ", F.substring(before, -CONTEXT, CONTEXT), F.substring(after, 1, CONTEXT)))
         score = F.lit(kind.score) + F.when(near.rlike(kind.context), F.lit(CONTEXT_BONUS)).otherwise(F.lit(0.0))
         one = F.struct(start.alias("start"), F.lit(kind_no).alias("kind_no"), end.alias("end"), F.least(score, F.lit(1.0)).alias("score"))
         passes = kind.check(span) if base else kind.check(span) & (score >= LEAST_SCORE)
         more = F.when(passes, F.concat(state["spans"], F.array(one))).otherwise(state["spans"])
-        return F.struct(end.alias("position"), more.cast(SPAN).alias("spans"))
+        tail = F.substring(F.concat(before, span), -CONTEXT, CONTEXT)
+        return F.struct(end.alias("position"), tail.alias("tail"), more.cast(SPAN).alias("spans"))
 
     none = F.array().cast(SPAN)
-    first = F.struct(F.lit(0).cast("long").alias("position"), none.alias("spans"))
-    spans = F.aggregate(matches, first, add, lambda state: state["spans"])
+    first = F.struct(F.lit(0).cast("long").alias("position"), F.lit("").alias("tail"), none.alias("spans"))
+    # As the one element of an array, the matches are worked out once and used many times.
+    spans = F.aggregate(F.transform(F.array(matches), with_context)[0], first, add, lambda state: state["spans"])
     may_match = F.contains(text, F.lit(kind.needs)) & text.rlike(kind.pattern) if kind.needs else text.rlike(kind.pattern)
     return F.when(may_match, spans).otherwise(none)
 

@@ -86,6 +86,14 @@ def test_added_kinds_need_their_check_or_context(spark):
     assert got == {0: "iban", 1: "", 2: "secret", 3: "", 4: "local_phone", 5: ""}
 
 
+def test_context_reaches_past_other_matches(spark):
+    # Made up: numbers of a reserved range.
+    rows = ["phone 212 555 1234 or 212 555 1235", "212 555 1234, 212 555 1235 (phone)", "phone 212 555 1234" + " " * 40 + "212 555 1235"]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in pii.personal_data_report(table).collect()}
+    assert got == {0: "local_phone:6:18,local_phone:22:34", 1: "local_phone:0:12,local_phone:14:26", 2: "local_phone:6:18"}
+
+
 def brute_components(prints, max_bits):
     names = {}
     for start in prints:
