@@ -125,7 +125,7 @@ ADDED = (
     ),
     Kind(
         "secret",
-        r"(?<![A-Za-z0-9_-])(?:[0-9a-f]{32,128}|(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{24,128})(?![A-Za-z0-9_-])",
+        r"(?<![A-Za-z0-9_-])(?:[0-9a-f]{32,}+|(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{24,}+)(?![A-Za-z0-9_-])",
         lambda span: span.rlike("[0-9]") & span.rlike("[A-Za-z]"),
         0.3,
         r"token|secret|passw|api.?key|access.?key|credential",

@@ -94,6 +94,14 @@ def test_context_reaches_past_other_matches(spark):
     assert got == {0: "local_phone:6:18,local_phone:22:34", 1: "local_phone:0:12,local_phone:14:26", 2: "local_phone:6:18"}
 
 
+def test_long_secrets(spark):
+    # Made up: repeated characters in place of real tokens.
+    rows = ["token " + "ab12" * 40, "token " + "Zx_9" * 500, "token " + "ab12" * 40 + "Z"]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in pii.personal_data_report(table).collect()}
+    assert got == {0: "secret:6:166", 1: "secret:6:2006", 2: "secret:6:167"}
+
+
 def brute_components(prints, max_bits):
     names = {}
     for start in prints:
