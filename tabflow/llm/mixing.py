@@ -4,8 +4,9 @@ Every source gets a share of the mix by weight, at most a given multiple of its
 size.  Documents are then repeated whole: all of a source's documents get the whole
 copies that its target allows for certain, and Pareto order sampling picks those that
 get one more.  There a document's inclusion probability follows its size, documents are
-ranked by random odds divided by inclusion odds, and the first ones that fit the rest of
-the target are taken, plus the one whose size comes closest to what is then missing.
+ranked by random odds divided by inclusion odds, and taken in that order if they fit what
+is left of the target; one that does not fit is passed over.  At the end comes the one
+whose size is closest to what is then missing.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from tabflow.llm.storage import stored
 from tabflow.operators.ranks import running_sums
 
+#: A source is filled up until no more than this part of its target is missing.
+SLACK = 0.001
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -61,12 +64,17 @@ def _rank(seed: int) -> Column:
     return draw * (1 - chance) / (draw * (1 - chance) + (1 - draw) * chance)
 
 
+def _in_runs(rank: Column) -> Column:
+    """Whether a document of this rank and its size lies in one of its source's runs."""
+    return F.exists("runs", lambda run: (rank > run["after"]) & (rank <= run["upto"]) & (F.col("size") <= run["largest"]))
+
+
 def mix_plan(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, seed: int = 1) -> DataFrame:
     """How often each source's documents are taken, from rows of (doc_id, source, size).
 
     One row a source: besides the columns of :func:`source_targets`, ``copies`` that all
-    its documents get, ``last_rank``, up to which they get one more, and ``closing_id``,
-    the document that also gets one more to close the gap to the target.
+    its documents get, ``runs`` of ranks in which those up to a size get one more, and
+    ``closing_id``, the document that also gets one more to close the gap to the target.
     """
     squares = sizes.groupBy("source").agg(F.sum(F.col("size").cast("double") ** 2).alias("squares"))
     copies = F.coalesce(F.floor(F.try_divide("target", "source_size") + F.lit(1e-9)), F.lit(0))
@@ -85,36 +93,53 @@ def mix_plan(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float
         sizes.where("size > 0")
         .join(own, F.col("source").eqNullSafe(F.col("same_source")))
         .where("rest > 0")
-        .select("source_no", "rest", "size", "doc_id", _rank(seed).alias("rank"))
-    )
-    ranked = running_sums(ranked, ["rank", "doc_id"], ["size"], group=["source_no"])
-    ranked = stored(ranked.withColumn("fits", F.col("size_before") + F.col("size") <= F.col("rest")), "mix-ranks")
-    cuts = ranked.groupBy("source_no", "rest").agg(
-        F.max(F.when(F.col("fits"), F.col("rank"))).alias("last_rank"),
-        F.coalesce(F.sum(F.when(F.col("fits"), F.col("size"))), F.lit(0)).alias("filled"),
+        .select("source_no", "size", "doc_id", _rank(seed).alias("rank"))
     )
-    cuts = stored(cuts.withColumn("gap", F.col("rest") - F.col("filled")).drop("rest", "filled"), "mix-cuts")
+    ranked = stored(ranked, "mix-ranks")
+    none = F.array().cast("array<struct<after: double, upto: double, largest: double>>")
+    cuts = plan.where("rest > 0").select("source_no", "target", F.col("rest").alias("gap"), F.lit(-1.0).alias("upto"), none.alias("runs"))
+    while True:
+        # A run ends before a document that does not fit; the next one goes on behind it.
+        # It takes one document at least, and each leaves less room than the one it ends at.
+        fitting = ranked.join(cuts, "source_no").where((F.col("rank") > F.col("upto")) & (F.col("size") <= F.col("gap")) & (F.col("gap") > F.col("target") * SLACK))
+        fitting = fitting.select("source_no", "gap", "size", "doc_id", "rank")
+        if fitting.isEmpty():
+            break
+        summed = running_sums(fitting, ["rank", "doc_id"], ["size"], group=["source_no"]).where("size_before + size <= gap")
+        run = summed.groupBy("source_no").agg(F.max("rank").alias("last"), F.sum("size").alias("filled"))
+        new = F.struct(F.col("upto").alias("after"), F.col("last").alias("upto"), F.col("gap").alias("largest"))
+        cuts = stored(
+            cuts.join(run, "source_no", "left").select(
+                "source_no",
+                "target",
+                (F.col("gap") - F.coalesce("filled", F.lit(0))).alias("gap"),
+                F.coalesce("last", "upto").alias("upto"),
+                F.when(F.col("last").isNull(), F.col("runs")).otherwise(F.concat("runs", F.array(new))).alias("runs"),
+            ),
+            "mix-cuts",
+        )
     closest = F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "doc_id"))
     closing = (
-        ranked.where("not fits")
-        .join(cuts, "source_no")
+        ranked.join(cuts, "source_no")
+        .where(~_in_runs(F.col("rank")))
         .where("abs(size - gap) < gap")
         .groupBy("source_no")
         .agg(closest["doc_id"].alias("closing_id"))
     )
-    return stored(plan.join(cuts.drop("gap"), "source_no", "left").join(closing, "source_no", "left"), "mix-plan")
+    found = cuts.select("source_no", "runs")
+    return stored(plan.join(found, "source_no", "left").join(closing, "source_no", "left"), "mix-plan")
 
 
 def take(docs: DataFrame, plan: DataFrame, seed: int = 1) -> DataFrame:
     """``docs`` (with doc_id, source, size) plus source_size, target and ``n_copies``."""
     own = plan.withColumnRenamed("source", "same_source").drop("source_no", "rest")
-    ranked = F.coalesce(_rank(seed) <= F.col("last_rank"), F.lit(False))
+    ranked = F.coalesce(_in_runs(_rank(seed)), F.lit(False))
     extra = ranked | F.coalesce(F.col("doc_id") == F.col("closing_id"), F.lit(False))
     n = F.when(F.col("size") > 0, F.col("copies") + extra.cast("int")).otherwise(F.lit(0))
     return (
         docs.join(own, docs["source"].eqNullSafe(own["same_source"]))
         .withColumn("n_copies", n.cast("long"))
-        .drop("same_source", "copies", "scale", "last_rank", "closing_id")
+        .drop("same_source", "copies", "scale", "runs", "closing_id")
     )
 
 

@@ -200,6 +200,17 @@ def test_source_mix(docs, texts):
     assert mixed == {r.doc_id: r.taken // r.size for r in rows if r.taken}
 
 
+def test_source_mix_fills_up_around_long_documents(spark):
+    # Each source has a few long documents, larger than what its target leaves at times.
+    rows = [(s * 1000 + i, f"s{s:02}", 3000 if i < 3 else 20 + i % 30) for s in range(12) for i in range(200)]
+    sizes = stored(spark.createDataFrame(rows, "doc_id long, source string, size long"), "test-sizes")
+    taken, target = collections.Counter(), {}
+    for r in mixing.take(sizes, mixing.mix_plan(sizes)).collect():
+        taken[r.source] += r.n_copies * r.size
+        target[r.source] = r.target
+    assert all(abs(taken[s] - target[s]) <= 25 for s in target), [taken[s] - target[s] for s in target]
+
+
 def naive_best_fit(lengths, capacity):
     rooms, used = [], 0
     for length in sorted(lengths, reverse=True):
