@@ -1,7 +1,8 @@
 """The corpus operators as jobs of (spark, tables_dir) over the stored tables.
 
 Tables are read from ``<tables_dir>/<name>.parquet``: ``documents`` (doc_id, text, lang,
-source), ``labels`` (doc_id, quality) and ``pages`` (page_id, url).
+source), ``labels`` (doc_id, quality), ``pages`` (page_id, url) and ``embeddings`` (vec_id,
+embedding).
 """
 
 from __future__ import annotations
@@ -11,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm import exact_dedup, hosts, mixing, packing, pii, pseudo_likelihood, quality_model, quality_rules, simhash
+from tabflow.llm import (
+    exact_dedup,
+    hosts,
+    minhash,
+    mixing,
+    packing,
+    pii,
+    pseudo_likelihood,
+    quality_model,
+    quality_rules,
+    repair,
+    simhash,
+    whitening,
+)
 from tabflow.llm.storage import stored
 from tabflow.sources.tables import table_path
 
@@ -75,3 +89,24 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's quality score and whether it passes."""
     return quality_model.classify_quality(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def repaired_conversation_digests(turns: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """Faults and cheapest repair of each conversation, with a digest of its repaired turns."""
+    lines = F.transform("repaired", lambda t: F.concat_ws(":", t["role"], t["text"]))
+    digest = F.sha2(F.array_join(lines, "\n"), 256)
+    return repair.repair_conversations(turns, expected).withColumn("repaired_sha256", digest).drop("repaired")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's coordinates on the 32 strongest components, scaled to variance 1.
+
+    A deviation beyond the range of long is null.
+    """
+    rows = whitening.whitened_components(read(spark, tables_dir, "embeddings"))
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def alike_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of documents with nearly the same five-word shingles."""
+    return minhash.near_duplicate_documents(read(spark, tables_dir, "documents"))
