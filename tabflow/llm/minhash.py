@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.components import connected_components
-from tabflow.llm.storage import stored
+from tabflow.llm.storage import key_filter, stored
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 96
@@ -101,7 +101,8 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
     """
     banded = sets.select("set_key", F.explode("bands").alias("band"))
     least = banded.groupBy("band").agg(F.min("set_key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    ties = banded.join(stored(least.select("band", "first"), "shared-bands"), "band")
+    shared = stored(least.select("band", "first"), "shared-bands")
+    ties = banded.where(key_filter(shared.select("band"))("band")).join(shared, "band")
     groups = connected_components(ties.select(F.col("set_key").alias("a"), F.col("first").alias("b")))
     return groups.select(F.col("node").alias("set_key"), F.col("component").alias("group"))
 
@@ -167,7 +168,7 @@ def _links(docs: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) ->
             right = [xxhash.xxh3_128_digest(f) == key for f, key in zip(found, batch["set_key"])]
             yield batch[["group", "blocks", "set_key"]].assign(shingles=found)[right]
 
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text").where(key_filter(wanted.select("least_id"))("doc_id"))
     rows = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["least_id"])).select("text", "group", "blocks", "set_key")
     full = rows.mapInPandas(work, "group binary, blocks int, set_key binary, shingles binary")
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
