@@ -13,15 +13,17 @@ parameters reach the driver.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.wrapper import JavaWrapper
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.vocabulary import LEVELS, NUMERIC_FEATURES, SCALED_NUMERICS, TEXT_FEATURES
@@ -242,26 +244,60 @@ class Folds:
             frame.release()
         self.data.unpersist()
 
+    def scores(self, fold: int, preset: Preset, trees: Sequence[int | None] = (None,)) -> list[float | None]:
+        """Exact held-out ROC AUC of one fit on a fold, for each number of its first trees."""
+        model = fit_classifier(self.frames[fold], preset)
+        parts = [
+            positive_probability(with_first_trees(model, n), self.held[fold], ["customerID", "churn"]).withColumn("part", F.lit(i))
+            for i, n in enumerate(trees)
+        ]
+        scored = reduce(DataFrame.union, parts).withColumnRenamed("churn", "label")
+        found = {r["part"]: r["roc_auc"] for r in roc_auc(scored, ["part"]).collect()}
+        return [found.get(i) for i in range(len(trees))]
+
+    def run(self, work: Callable, tasks: Sequence[tuple]) -> list:
+        """``work`` for each task, several at a time; each fit is itself a distributed job."""
+        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+            return list(pool.map(lambda task: work(*task), tasks))
+
     def evaluate(self, preset: Preset) -> list[tuple[int, int, float | None]]:
-        """Per fold: (fold, held-out rows, exact held-out ROC AUC).
+        """Per fold: (fold, held-out rows, exact held-out ROC AUC)."""
+        numbers = range(len(self.frames))
+        aucs = self.run(self.scores, [(fold, preset) for fold in numbers])
+        return [(fold, self.held[fold].count(), aucs[fold][0]) for fold in numbers]
 
-        Folds are fitted concurrently from a small thread pool; each fit is itself a
-        distributed job.
-        """
 
-        def one(fold: int) -> tuple[int, int, float | None]:
-            model = fit_classifier(self.frames[fold], preset)
-            scored = positive_probability(model, self.held[fold], ["customerID", "churn"]).withColumnRenamed("churn", "label")
-            row = roc_auc(scored.withColumn("g", F.lit(0)), ["g"]).first()
-            return fold, self.held[fold].count(), (row["roc_auc"] if row else None)
+def mean_score(aucs: Sequence[float | None]) -> float:
+    """Mean AUC over the folds that have both classes; NaN if none has."""
+    known = [auc for auc in aucs if auc is not None]
+    return sum(known) / len(known) if known else float("nan")
+
+
+def with_first_trees(model: PipelineModel, count: int | None) -> PipelineModel:
+    """The pipeline with only the first ``count`` trees of its boosted model or forest.
+
+    Boosting adds trees one after another, so its first trees are the model that fewer rounds
+    would give.  A forest's trees do not depend on each other, so any of them are a forest too.
+    """
+    last = model.stages[-1]
+    if count is None or not hasattr(last, "trees") or count >= len(last.trees):
+        return model
+    chosen = [tree._java_obj for tree in last.trees[:count]]
+    kind = chosen[0].getClass().getName()
+    trees = JavaWrapper._new_java_array(chosen, _java_class(kind))
+    if isinstance(last, GBTClassificationModel):
+        more = [JavaWrapper._new_java_array(last.treeWeights[:count], _java_class("double"))]
+    else:
+        more = [last.numFeatures, last.numClasses]
+    java = JavaWrapper._new_java_obj(last._java_obj.getClass().getName(), last.uid, trees, *more)
+    return PipelineModel([*model.stages[:-1], type(last)(java)])
 
-        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
-            return list(pool.map(one, range(len(self.frames))))
 
-    def mean_auc(self, preset: Preset) -> float:
-        """Mean held-out AUC over the folds that have both classes; NaN if none has."""
-        aucs = [auc for _, _, auc in self.evaluate(preset) if auc is not None]
-        return sum(aucs) / len(aucs) if aucs else float("nan")
+def _java_class(name: str):
+    found = SparkSession.active().sparkContext._gateway.jvm
+    for part in name.split("."):
+        found = getattr(found, part)
+    return found
 
 
 def cross_validate(train: DataFrame, folds: DataFrame, preset: Preset, k: int = 5,
@@ -284,8 +320,25 @@ def params_json(params: dict) -> str:
 
 
 def tune(folds: Folds, family: str, points: Sequence[dict], weighting: str | None) -> list[tuple[dict, float]]:
-    """Mean cross-validated AUC of each parameter point."""
-    return [(p, folds.mean_auc(Preset(family, p, weighting))) for p in points]
+    """Mean cross-validated AUC of each parameter point.
+
+    Points that differ only in their number of trees share one fit per fold: the largest
+    model is fitted, and the others are its first trees.
+    """
+    shared: dict[str, list[int]] = {}
+    for i, point in enumerate(points):
+        shared.setdefault(params_json({k: v for k, v in point.items() if k != "n_estimators"}), []).append(i)
+    tasks, places = [], []
+    for members in shared.values():
+        largest = max((points[i] for i in members), key=lambda p: p.get("n_estimators", 0))
+        for fold in range(len(folds.frames)):
+            tasks.append((fold, Preset(family, largest, weighting), [points[i].get("n_estimators") for i in members]))
+            places.append(members)
+    aucs: list[list[float | None]] = [[] for _ in points]
+    for members, found in zip(places, folds.run(folds.scores, tasks)):
+        for i, auc in zip(members, found):
+            aucs[i].append(auc)
+    return [(point, mean_score(found)) for point, found in zip(points, aucs)]
 
 
 # Parameter grids of the three families (the solver axis of the linear model has no
@@ -349,7 +402,7 @@ def _density(value, spec, observed: list, bandwidth: float = 0.25) -> float:
     return sum(math.exp(-0.5 * ((x - p) / width) ** 2) for p in points) / (len(points) * width)
 
 
-def guided_candidates(space: dict, trials: list[tuple[dict, float]], rng, n_candidates: int = 24,
+def guided_candidates(space: dict, trials: list[tuple[dict, tuple[int, float]]], rng, n_candidates: int = 24,
                       gamma: float = 0.25) -> dict:
     """Next point of a tree-structured Parzen search: the candidate with the best
     good/bad density ratio, candidates drawn around the good trials."""
@@ -369,23 +422,53 @@ def guided_candidates(space: dict, trials: list[tuple[dict, float]], rng, n_cand
     return best
 
 
+@dataclass
+class Trial:
+    """One tried point: its loss (negative mean AUC) and the number of folds it was tried on."""
+
+    params: dict
+    loss: float
+    folds: int
+
+
 def guided_search(folds: Folds, family: str, space: dict, weighting: str | None, max_evals: int = 50,
-                  n_startup: int = 10, seed: int = 42) -> list[tuple[dict, float]]:
+                  n_startup: int = 10, seed: int = 42, batch: int = 1) -> list[Trial]:
     """Up to ``max_evals`` trials; the first ``n_startup`` are random, later ones are
-    proposed from the losses (negative mean cross-validated AUC) of earlier trials.
+    proposed from the losses of earlier trials.
 
-    Returns (params, loss) per trial in trial order.  Every trial's fits are
-    distributed jobs; only the small trials table lives on the driver.
+    Trials are proposed ``batch`` at a time and race each other by successive halving: all are
+    tried on one fold, the better half of them on a second one, the better half of those on two
+    more, and so on until the folds are used up.  A batch of one is tried on every fold.
     """
     import random
 
     rng = random.Random(seed)
-    trials: list[tuple[dict, float]] = []
-    for i in range(max_evals):
-        if i < n_startup:
-            params = {key: _draw(spec, rng) for key, spec in space.items()}
+    trials: list[Trial] = []
+    while len(trials) < max_evals:
+        size = min(batch, max_evals - len(trials))
+        if len(trials) < n_startup:
+            points = [{key: _draw(spec, rng) for key, spec in space.items()} for _ in range(size)]
         else:
-            params = guided_candidates(space, trials, rng)
-        auc = folds.mean_auc(Preset(family, params, weighting))
-        trials.append((params, float("inf") if auc != auc else -auc))
+            # Folds differ in difficulty, so trials that got further come before those that did not.
+            tried = [(t.params, (-t.folds, t.loss)) for t in trials]
+            points = [guided_candidates(space, tried, rng) for _ in range(size)]
+        trials += _race(folds, [Preset(family, point, weighting) for point in points])
     return trials
+
+
+def _race(folds: Folds, presets: Sequence[Preset]) -> list[Trial]:
+    aucs: list[list[float | None]] = [[] for _ in presets]
+
+    def loss(i: int) -> float:
+        mean = mean_score(aucs[i])
+        return float("inf") if mean != mean else -mean
+
+    running, done, total = list(range(len(presets))), 0, len(folds.frames)
+    while done < total:
+        upto = min(total, max(1, 2 * done)) if len(running) > 1 else total
+        tasks = [(fold, presets[i]) for i in running for fold in range(done, upto)]
+        found = folds.run(folds.scores, tasks)
+        for (_, preset), auc in zip(tasks, found):
+            aucs[next(i for i in running if presets[i] is preset)] += auc
+        running, done = sorted(running, key=lambda i: (loss(i), i))[: -(-len(running) // 2)], upto
+    return [Trial(preset.params, loss(i), len(aucs[i])) for i, preset in enumerate(presets)]

@@ -413,43 +413,51 @@ def grid_search_tuning(spark: SparkSession, tables_dir: str, grids: dict | None
 
 
 def tpe_search_tuning(spark: SparkSession, tables_dir: str, max_evals: int = 50, k: int = 5,
-                      spaces: dict | None = None, seed: int = 42) -> DataFrame:
+                      spaces: dict | None = None, seed: int = 42, batch: int = 1, parallelism: int = 4) -> DataFrame:
     """Guided search of each family's space; one row per trial with its parameters and loss.
 
-    Each trial is recorded as a run below its family's search run.
+    With a ``batch`` above one, weak trials end after a few of the ``k`` folds; ``folds`` tells
+    how many each one got, and only trials that got all of them can be the best.  Each trial is
+    recorded as a run below its family's search run.
     """
     train, folds = _training_rows(spark, tables_dir, k)
     rows, runs = [], []
-    with training.Folds(train, folds, k) as encoded:
+    with training.Folds(train, folds, k, parallelism) as encoded:
         for family, space in (spaces or training.SPACES).items():
             weighting = training.BASELINE_PRESETS[family].weighting
             search = Run(f"hyperopt_{family}", f"{family}_search")
-            trials = training.guided_search(encoded, family, space, weighting, max_evals, seed=seed)
-            best = min(range(len(trials)), key=lambda i: (trials[i][1], i))
-            for i, (params, loss) in enumerate(trials):
-                rows.append((family, i, training.params_json(params), -loss, loss, i == best))
-                runs.append(Run(search.experiment, f"trial_{i}", params, {"mean_cv_auc": -loss, "loss": loss}, parent=search.run_uuid))
-            search.params, search.metrics = trials[best][0], {"mean_cv_auc": -trials[best][1]}
+            trials = training.guided_search(encoded, family, space, weighting, max_evals, seed=seed, batch=batch)
+            best = min(range(len(trials)), key=lambda i: (-trials[i].folds, trials[i].loss, i))
+            for i, trial in enumerate(trials):
+                rows.append((family, i, training.params_json(trial.params), -trial.loss, trial.loss, trial.folds, i == best))
+                metrics = {"mean_cv_auc": -trial.loss, "loss": trial.loss, "folds": trial.folds}
+                runs.append(Run(search.experiment, f"trial_{i}", trial.params, metrics, parent=search.run_uuid))
+            search.params, search.metrics = trials[best].params, {"mean_cv_auc": -trials[best].loss}
             search.end_time = now_ms()
             runs.append(search)
     log_runs(spark, tables_dir, runs)
     return spark.createDataFrame(
-        rows, "model string, trial int, params string, mean_cv_auc double, loss double, is_best boolean")
+        rows, "model string, trial int, params string, mean_cv_auc double, loss double, folds int, is_best boolean")
 
 
-#: A grid and spaces of cheap models, for a search that takes minutes.
+#: Grids and spaces of smaller models, for searches over all three families that take minutes.
 SMALL_GRIDS = {
     "logistic_regression": {"C": [0.1, 1, 10]},
-    "random_forest": {"n_estimators": [20], "max_depth": [5, 10]},
+    "random_forest": {"n_estimators": [20, 40], "max_depth": [5, 10], "min_samples_leaf": [1, 2]},
+    "xgboost": {"n_estimators": [10, 20], "max_depth": [3, 6], "learning_rate": [0.1, 0.3]},
+}
+SMALL_SPACES = {
+    "logistic_regression": training.SPACES["logistic_regression"],
+    "random_forest": {**training.SPACES["random_forest"], "n_estimators": ("choice", [10, 20, 40]), "max_depth": ("choice", [5, 7, 10])},
+    "xgboost": {**training.SPACES["xgboost"], "n_estimators": ("choice", [5, 10, 20]), "max_depth": ("choice", [3, 4, 5])},
 }
-SMALL_SPACES = {"logistic_regression": training.SPACES["logistic_regression"]}
 
 
-def grid_search_small(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The grid search over five points of the two cheaper families, with three folds."""
-    return grid_search_tuning(spark, tables_dir, SMALL_GRIDS, k=3)
+def staged_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The grid search over 19 points of smaller models: each family's scores and its best point."""
+    return grid_search_tuning(spark, tables_dir, SMALL_GRIDS, parallelism=8)
 
 
-def guided_search_small(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The guided search of the logistic family: twelve trials, two of them guided, with three folds."""
-    return tpe_search_tuning(spark, tables_dir, max_evals=12, k=3, spaces=SMALL_SPACES)
+def racing_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The guided search over smaller models: 16 trials for each family, racing eight at a time."""
+    return tpe_search_tuning(spark, tables_dir, max_evals=16, spaces=SMALL_SPACES, batch=8, parallelism=8)

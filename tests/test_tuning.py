@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from tabflow.operators import training
 from tabflow.plans import models
 
@@ -28,3 +30,32 @@ def test_grid_points_cover_the_grid():
     assert len(training.grid_points(training.GRIDS["random_forest"])) == 24
     assert len(training.grid_points(training.GRIDS["xgboost"])) == 48
     assert len(training.grid_points(training.GRIDS["logistic_regression"])) == 3
+
+
+@pytest.mark.parametrize("family, params", [("random_forest", {"max_depth": 4}), ("xgboost", {"max_depth": 3})])
+def test_first_trees_equal_a_smaller_fit(spark, sf0001, family, params):
+    frame = training.training_frame(models.split_frame(spark, sf0001))
+    large, small = (training.fit_classifier(frame, training.Preset(family, {**params, "n_estimators": n})) for n in (6, 3))
+    first = training.with_first_trees(large, 3)
+    assert len(first.stages[-1].trees) == 3
+
+    def scores(model):
+        return sorted(tuple(r) for r in training.positive_probability(model, models.split_frame(spark, sf0001), ["customerID"]).collect())
+
+    if family == "xgboost":
+        assert [s[1] for s in scores(first)] == pytest.approx([s[1] for s in scores(small)])
+    assert scores(first) != scores(large)
+    frame.release()
+
+
+def test_racing_finds_the_best_point_of_the_full_search(spark, sf0001):
+    values = [1e-7, 1e-6, 1e-5, 1.0]
+    train, folds = models._training_rows(spark, sf0001, 4)
+    with training.Folds(train, folds, 4) as encoded:
+        full = training.tune(encoded, "logistic_regression", [{"C": c} for c in values], "balanced")
+        raced = training.guided_search(
+            encoded, "logistic_regression", {"C": ("choice", values)}, "balanced", max_evals=12, batch=6, n_startup=6)
+    best = min((t for t in raced if t.folds == 4), key=lambda t: t.loss)
+    assert best.params == max(full, key=lambda t: t[1])[0]
+    assert len(raced) == 12 and {t.folds for t in raced} == {1, 2, 4}
+    assert -best.loss == pytest.approx(max(auc for _, auc in full))
