@@ -24,7 +24,7 @@ from tabflow.plans import customers
 from tabflow.plans.monitoring import log_metric_points
 from tabflow.plans.runs import Run, log_runs, now_ms, recorded
 from tabflow.session import job_dir, storage_root
-from tabflow.sources.tables import latest_snapshot, publish, read_table, table_state, write_snapshot
+from tabflow.sources.tables import change_table, current_table, latest_snapshot, publish, table_state, write_snapshot
 
 #: The experiment that holds the baseline training runs.
 TRAINING_EXPERIMENT = "churn_model_comparison"
@@ -208,7 +208,7 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str, cutoff: str = "202
         _register(spark, tables_dir, trained.runs, passed)
         trainings.append((number, trained, passed))
     ids = [run.run_uuid for _, trained, _ in trainings for run in trained.runs]
-    versions = {v.run_id: v for v in current_registry(spark, tables_dir).where(F.col("run_id").isin(ids)).collect()}
+    versions = {v.run_id: v for v in current_table(spark, tables_dir, "model_versions").where(F.col("run_id").isin(ids)).collect()}
     out = []
     for number, trained, passed in trainings:
         for run in trained.runs:
@@ -223,28 +223,22 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str, cutoff: str = "202
     )
 
 
-def registry_dir(spark: SparkSession, tables_dir: str) -> str:
-    return job_dir(spark, "registry", tables_dir)
-
-
-def current_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest registry snapshot written by these jobs, else the stored table."""
-    snap = latest_snapshot(spark, registry_dir(spark, tables_dir))
-    return spark.read.parquet(snap) if snap else read_table(spark, tables_dir, "model_versions")
-
-
 def _register(spark: SparkSession, tables_dir: str, runs: Sequence[Run], passed: Collection[str] | None = None) -> None:
-    """Register each run's model as a new version of ``run.name``, in a new registry snapshot.
+    """Register each run's model as a new version of ``run.name``.
 
     Versions of the runs in ``passed`` (default: all) go to Production in place of earlier
     ones; the others are archived.
     """
-    versions, now = current_registry(spark, tables_dir), now_ms()
+    now = now_ms()
     rows = [(run.name, run.run_uuid, run.start_time, passed is None or run.run_uuid in passed) for run in runs]
     requests = spark.createDataFrame(rows, "name string, run_uuid string, start_time bigint, passed boolean")
-    registered = lifecycle.register_versions(versions, requests, now).checkpoint(eager=True)
-    new = registered.join(requests.select(F.col("run_uuid").alias("run_id"), "passed"), "run_id")
-    write_snapshot(lifecycle.promote(registered, new.select("name", "version", "passed"), now), registry_dir(spark, tables_dir))
+
+    def change(versions: DataFrame) -> DataFrame:
+        registered = lifecycle.register_versions(versions, requests, now).checkpoint(eager=True)
+        new = registered.join(requests.select(F.col("run_uuid").alias("run_id"), "passed"), "run_id")
+        return lifecycle.promote(registered, new.select("name", "version", "passed"), now)
+
+    change_table(spark, tables_dir, "model_versions", change)
 
 
 def newest_training_runs(spark: SparkSession, tables_dir: str) -> dict[str, str]:
@@ -258,14 +252,14 @@ def newest_training_runs(spark: SparkSession, tables_dir: str) -> dict[str, str]
     return {r["family"]: r["run_uuid"] for r in newest.collect()}
 
 
-def trained_models(spark: SparkSession, tables_dir: str) -> dict[str, PipelineModel]:
-    """The three baseline pipelines trained on the table as it is now (trained if absent)."""
+def trained_models(spark: SparkSession, tables_dir: str, families: Sequence[str] = training.FAMILIES) -> dict[str, PipelineModel]:
+    """The baseline pipelines trained on the table as it is now (trained if absent)."""
     runs = newest_training_runs(spark, tables_dir)
-    missing = [f for f in training.FAMILIES if f not in runs]
+    missing = [f for f in families if f not in runs]
     if missing:
         _train_current(spark, tables_dir, missing)
         runs = newest_training_runs(spark, tables_dir)
-    return {f: PipelineModel.load(f"{model_root(spark)}/{runs[f]}") for f in training.FAMILIES}
+    return {f: PipelineModel.load(f"{model_root(spark)}/{runs[f]}") for f in families}
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,7 +294,7 @@ def batch_score_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows with a null probability and the error; if none loads the job fails.
     """
     trained_models(spark, tables_dir)
-    champions = lifecycle.resolve_version(current_registry(spark, tables_dir), "Production").collect()
+    champions = lifecycle.resolve_version(current_table(spark, tables_dir, "model_versions"), "Production").collect()
     cur = customers.current_subscribers(spark, tables_dir)
     parts, loaded = [], 0
     for ch in champions:
@@ -355,8 +349,8 @@ def holdout_monitoring_job(spark: SparkSession, tables_dir: str, model_name: str
 
     snap = latest_snapshot(spark, holdout_dir(spark, tables_dir))
     holdout = spark.read.parquet(snap) if snap else export_holdout(spark, tables_dir)
-    trained_models(spark, tables_dir)
-    champion = lifecycle.resolve_version(current_registry(spark, tables_dir), "Production").filter(
+    trained_models(spark, tables_dir, [f for f in training.FAMILIES if f == model_name])
+    champion = lifecycle.resolve_version(current_table(spark, tables_dir, "model_versions"), "Production").filter(
         F.col("name") == model_name).collect()
     if not champion:
         raise RuntimeError(f"no Production version of {model_name}")

@@ -1,16 +1,23 @@
-"""Jobs over the model registry: resolve, catalogue, register, transition, promote, roll back."""
+"""Jobs over the model registry: resolve, catalogue, register, transition, promote, roll back.
+
+Jobs that change the registry start from the stored table and write the next one beside it.
+With ``newest`` they start from the current registry, the one that training adds to and
+scoring reads, and commit their change to it.
+"""
 
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.operators import lifecycle as lc
 from tabflow.operators import tracking as trk
-from tabflow.sources.tables import publish, read_table
+from tabflow.plans.runs import recorded
+from tabflow.session import storage_root
+from tabflow.sources.tables import change_table, publish, read_table
 
 FAMILY_EXPERIMENTS = ["churn_logistic_regression", "churn_random_forest", "churn_xgboost"]
 DEFAULT_PAIRS = [(n, n) for n in FAMILY_EXPERIMENTS]
@@ -20,6 +27,17 @@ def _now(now_ms: int | None) -> int:
     return now_ms if now_ms is not None else int(time.time() * 1000)
 
 
+def _change(spark: SparkSession, tables_dir: str, newest: bool, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    if newest:
+        return change_table(spark, tables_dir, "model_versions", change)
+    return publish(change(read_table(spark, tables_dir, "model_versions")), tables_dir, "model_versions")
+
+
+def _best_runs(spark: SparkSession, tables_dir: str, pairs: Sequence[tuple[str, str]], newest: bool) -> DataFrame:
+    tables = [(recorded if newest else read_table)(spark, tables_dir, n) for n in ("experiments", "runs", "metrics")]
+    return best_runs_for_pairs(*tables, lc.pairs_frame(spark, pairs))
+
+
 def resolve_version(spark: SparkSession, tables_dir: str, stage: str | None = "Production") -> DataFrame:
     """Each name's highest version, optionally within a stage."""
     return lc.resolve_version(read_table(spark, tables_dir, "model_versions"), stage)
@@ -57,29 +75,22 @@ def best_runs_for_pairs(experiments: DataFrame, runs: DataFrame, metrics: DataFr
 
 
 def register_versions(spark: SparkSession, tables_dir: str, pairs: Sequence[tuple[str, str]] = DEFAULT_PAIRS,
-                      now_ms: int | None = None) -> DataFrame:
+                      now_ms: int | None = None, newest: bool = False) -> DataFrame:
     """The next registry with each pair's best run registered under the model name."""
-    exps, runs, metrics, versions = (
-        read_table(spark, tables_dir, n) for n in ("experiments", "runs", "metrics", "model_versions")
-    )
-    best = best_runs_for_pairs(exps, runs, metrics, lc.pairs_frame(spark, pairs))
-    requests = best.filter(F.col("run_uuid").isNotNull()).select(
+    requests = _best_runs(spark, tables_dir, pairs, newest).filter(F.col("run_uuid").isNotNull()).select(
         F.col("model_name").alias("name"), "run_uuid", "start_time"
     )
-    return publish(lc.register_versions(versions, requests, _now(now_ms)), tables_dir, "model_versions")
+    return _change(spark, tables_dir, newest, lambda versions: lc.register_versions(versions, requests, _now(now_ms)))
 
 
-def validated_candidates(spark: SparkSession, tables_dir: str, pairs: Sequence[tuple[str, str]], gate: float,
+def validated_candidates(spark: SparkSession, best: DataFrame, versions: DataFrame, gate: float,
                          now_ms: int) -> tuple[DataFrame, DataFrame]:
-    """(registry with new versions, per-pair outcome rows)."""
-    exps, runs, metrics, versions = (
-        read_table(spark, tables_dir, n) for n in ("experiments", "runs", "metrics", "model_versions")
-    )
-    best = best_runs_for_pairs(exps, runs, metrics, lc.pairs_frame(spark, pairs)).cache()
+    """(registry with new versions, per-pair outcome rows) for the best runs of some pairs."""
+    best = best.checkpoint(eager=True)
     requests = best.filter(F.col("run_uuid").isNotNull()).select(
         F.col("model_name").alias("name"), "run_uuid", "start_time"
     )
-    registered = lc.register_versions(versions, requests, now_ms).cache()
+    registered = lc.register_versions(versions, requests, now_ms).checkpoint(eager=True)
     new = registered.join(versions.select("name", "version"), ["name", "version"], "left_anti").select(
         "name", "version", F.col("run_id").alias("run_uuid")
     )
@@ -96,20 +107,27 @@ def validated_candidates(spark: SparkSession, tables_dir: str, pairs: Sequence[t
 
 
 def promote_best_models(spark: SparkSession, tables_dir: str, pairs: Sequence[tuple[str, str]] = DEFAULT_PAIRS,
-                        gate: float = 0.75, now_ms: int | None = None) -> DataFrame:
+                        gate: float = 0.75, now_ms: int | None = None, newest: bool = False) -> DataFrame:
     """The next registry after gated promotion of each pair's best run."""
-    now = _now(now_ms)
-    registered, outcome = validated_candidates(spark, tables_dir, pairs, gate, now)
-    candidates = outcome.filter(F.col("version").isNotNull()).select(
-        F.col("model_name").alias("name"), "version", (F.col("outcome") == "SUCCESS").alias("passed")
-    )
-    return publish(lc.promote(registered, candidates, now), tables_dir, "model_versions")
+    now, best = _now(now_ms), _best_runs(spark, tables_dir, pairs, newest)
+    storage_root(spark)
+
+    def change(versions: DataFrame) -> DataFrame:
+        registered, outcome = validated_candidates(spark, best, versions, gate, now)
+        candidates = outcome.filter(F.col("version").isNotNull()).select(
+            F.col("model_name").alias("name"), "version", (F.col("outcome") == "SUCCESS").alias("passed")
+        )
+        return lc.promote(registered, candidates, now)
+
+    return _change(spark, tables_dir, newest, change)
 
 
 def promotion_report(spark: SparkSession, tables_dir: str, pairs: Sequence[tuple[str, str]] = DEFAULT_PAIRS,
                      gate: float = 0.75, now_ms: int | None = None) -> DataFrame:
     """Per requested pair: SUCCESS, FAILED VALIDATION or an error, with the new version."""
-    _, outcome = validated_candidates(spark, tables_dir, pairs, gate, _now(now_ms))
+    storage_root(spark)
+    best, versions = _best_runs(spark, tables_dir, pairs, False), read_table(spark, tables_dir, "model_versions")
+    _, outcome = validated_candidates(spark, best, versions, gate, _now(now_ms))
     err = F.col("outcome").startswith("ERROR")
     return outcome.select(
         "model_name", "experiment_name", "outcome",
@@ -119,18 +137,21 @@ def promotion_report(spark: SparkSession, tables_dir: str, pairs: Sequence[tuple
     )
 
 
-def transition_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def transition_stage(spark: SparkSession, tables_dir: str, newest: bool = False) -> DataFrame:
     """The next registry after applying the stored stage requests in order."""
-    versions, requests = (read_table(spark, tables_dir, n) for n in ("model_versions", "stage_requests"))
-    return publish(lc.transition_stage(versions, requests), tables_dir, "model_versions")
+    requests = read_table(spark, tables_dir, "stage_requests")
+    return _change(spark, tables_dir, newest, lambda versions: lc.transition_stage(versions, requests))
 
 
 def rollback(spark: SparkSession, tables_dir: str, targets: Sequence[tuple[str, int]] | None = None,
-             now_ms: int | None = None) -> DataFrame:
+             now_ms: int | None = None, newest: bool = False) -> DataFrame:
     """The next registry with the targets in Production and the current champions archived."""
-    versions = read_table(spark, tables_dir, "model_versions")
-    chosen = (
-        lc.default_rollback_targets(versions) if targets is None
-        else spark.createDataFrame(list(targets), "name string, version int")
-    )
-    return publish(lc.rollback(versions, chosen, _now(now_ms)), tables_dir, "model_versions")
+
+    def change(versions: DataFrame) -> DataFrame:
+        chosen = (
+            lc.default_rollback_targets(versions) if targets is None
+            else spark.createDataFrame(list(targets), "name string, version int")
+        )
+        return lc.rollback(versions, chosen, _now(now_ms))
+
+    return _change(spark, tables_dir, newest, change)

@@ -13,11 +13,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabflow.operators import tracking as trk
 from tabflow.session import job_dir
 from tabflow.sources.schemas import TABLES
-from tabflow.sources.tables import path_exists, read_table, table_path
+from tabflow.sources.tables import change_table, current_table, path_exists, read_table, table_path
 
 
 def now_ms() -> int:
@@ -50,16 +51,37 @@ def records_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def recorded(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Table ``name`` with the rows that jobs added; empty if neither exists."""
+    """Table ``name`` with what jobs added and changed; empty if neither exists."""
+    if name == "experiments":
+        return current_table(spark, tables_dir, name)
     added = records_dir(spark, tables_dir, name)
     out = spark.createDataFrame([], TABLES[name])
     if path_exists(spark, table_path(tables_dir, name)):
         out = read_table(spark, tables_dir, name)
     if path_exists(spark, added):
         out = out.unionByName(spark.read.schema(TABLES[name]).parquet(added))
+    closed = records_dir(spark, tables_dir, "closed-runs")
+    if name == "runs" and path_exists(spark, closed):
+        ends = spark.read.schema(CLOSED).parquet(closed).groupBy("run_uuid").agg(F.min("end_time").alias("closed_at"))
+        late = F.col("closed_at").isNotNull() & (F.col("status") == "RUNNING")
+        out = out.join(ends, "run_uuid", "left").withColumns({
+            "end_time": F.when(late, F.col("closed_at")).otherwise(F.col("end_time")),
+            "status": F.when(late, "FINISHED").otherwise(F.col("status")),
+        }).select(*TABLES[name].fieldNames())
     return out
 
 
+#: Runs that were left open and closed later.
+CLOSED = "run_uuid string, end_time bigint"
+
+
+def close_runs(spark: SparkSession, tables_dir: str, finished: DataFrame) -> None:
+    """Record the end of runs that :func:`recorded` shows as RUNNING but ``finished`` does not."""
+    running = recorded(spark, tables_dir, "runs").where("status = 'RUNNING'").select("run_uuid")
+    ends = finished.where("status = 'FINISHED'").join(running, "run_uuid", "left_semi").select("run_uuid", "end_time")
+    ends.write.mode("append").parquet(records_dir(spark, tables_dir, "closed-runs"))
+
+
 def add_records(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> None:
     """Append ``rows`` to table ``name``, without those whose ``keys`` it holds already."""
     if keys:
@@ -70,9 +92,7 @@ def add_records(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame
 def log_runs(spark: SparkSession, tables_dir: str, runs: Sequence[Run]) -> None:
     """Record runs with their params, metrics and tags; absent experiments are created."""
     names = list(dict.fromkeys(run.experiment for run in runs))
-    experiments = recorded(spark, tables_dir, "experiments")
-    known = trk.ensure_experiments(experiments, names, now_ms()).checkpoint(eager=True)
-    add_records(spark, tables_dir, "experiments", known, ["experiment_id"])
+    known = change_table(spark, tables_dir, "experiments", lambda table: trk.ensure_experiments(table, names, now_ms()))
     ids = {r["name"]: r["id"] for r in known.where(known["name"].isin(names)).groupBy("name").agg({"experiment_id": "min"})
            .toDF("name", "id").collect()}
     rows: dict[str, list[tuple]] = {"runs": [], "params": [], "metrics": [], "tags": []}

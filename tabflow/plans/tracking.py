@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.operators import tracking as trk
-from tabflow.sources.tables import publish, read_table
+from tabflow.plans.runs import close_runs, recorded
+from tabflow.sources.tables import change_table, publish, read_table
 
 DEFAULT_EXPERIMENTS = [
     "churn_logistic_regression", "churn_random_forest", "churn_xgboost", "churn_model_comparison",
@@ -102,18 +103,31 @@ def logged_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def close_stale_runs(spark: SparkSession, tables_dir: str, names: Sequence[str] | None = None,
-                     end_time: int | None = None) -> DataFrame:
-    """The next runs table with the chosen experiments' RUNNING runs finished."""
-    exps, runs = _t(spark, tables_dir, "experiments", "runs")
+                     end_time: int | None = None, newest: bool = False) -> DataFrame:
+    """The next runs table with the chosen experiments' RUNNING runs finished.
+
+    It starts from the stored tables; with ``newest``, from the tables with all recorded
+    changes, and the closed runs are recorded too.
+    """
     end = end_time if end_time is not None else int(time.time() * 1000)
+    if newest:
+        exps, runs = (recorded(spark, tables_dir, name) for name in ("experiments", "runs"))
+        close_runs(spark, tables_dir, trk.close_stale_runs(exps, runs, end, names))
+        return recorded(spark, tables_dir, "runs")
+    exps, runs = _t(spark, tables_dir, "experiments", "runs")
     return publish(trk.close_stale_runs(exps, runs, end, names), tables_dir, "runs")
 
 
 def ensure_experiments(spark: SparkSession, tables_dir: str, names: Sequence[str] = DEFAULT_EXPERIMENTS,
-                       now_ms: int | None = None) -> DataFrame:
-    """The next experiments table with the absent requested names added."""
-    (exps,) = _t(spark, tables_dir, "experiments")
+                       now_ms: int | None = None, newest: bool = False) -> DataFrame:
+    """The next experiments table with the absent requested names added.
+
+    It starts from the stored table; with ``newest``, from the current one, which it changes.
+    """
     now = now_ms if now_ms is not None else int(time.time() * 1000)
+    if newest:
+        return change_table(spark, tables_dir, "experiments", lambda table: trk.ensure_experiments(table, names, now))
+    (exps,) = _t(spark, tables_dir, "experiments")
     return publish(trk.ensure_experiments(exps, names, now), tables_dir, "experiments")
 
 

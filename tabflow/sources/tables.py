@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +93,71 @@ def publish(df: DataFrame, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def current_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` after the last committed change, or as stored if there was none."""
+    path = _last_change(spark, tables_dir, name)[1]
+    if path:
+        return spark.read.schema(TABLES[name]).parquet(path)
+    if path_exists(spark, table_path(tables_dir, name)):
+        return read_table(spark, tables_dir, name)
+    return spark.createDataFrame([], TABLES[name])
+
+
+def change_table(spark: SparkSession, tables_dir: str, name: str, change: Callable[[DataFrame], DataFrame],
+                 attempts: int = 20) -> DataFrame:
+    """Commit ``change`` of the current state of table ``name`` and return the new state.
+
+    The new state is written first and then claims the next change number by creating that
+    number's file, which only one writer can do.  A writer that comes second applies its change
+    again, to what the first one committed, so no change is lost.  The storage must refuse to
+    create a file that exists, as HDFS does.
+    """
+    for _ in range(attempts):
+        number = _last_change(spark, tables_dir, name)[0]
+        path = write_snapshot(change(current_table(spark, tables_dir, name)), f"{_changes_dir(spark, tables_dir, name)}/data")
+        fs, file = _file(spark, f"{_changes_dir(spark, tables_dir, name)}/log/{number + 1:012d}")
+        try:
+            out = fs.create(file, False)
+        except Py4JJavaError:
+            if fs.exists(file):
+                continue
+            raise
+        out.writeUTF(path)
+        out.close()
+        return spark.read.schema(TABLES[name]).parquet(path)
+    raise RuntimeError(f"{name} was changed by others {attempts} times in a row")
+
+
+def _changes_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    return job_dir(spark, f"changes-{name}", tables_dir)
+
+
+def _last_change(spark: SparkSession, tables_dir: str, name: str) -> tuple[int, str | None]:
+    """Number of the last committed change and the folder of its rows."""
+    log = f"{_changes_dir(spark, tables_dir, name)}/log"
+    fs, folder = _file(spark, log)
+    numbers = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    if not numbers:
+        return 0, None
+    last = max(numbers)
+    for wait in (0.1, 0.5, 2, 5, None):
+        try:
+            text = fs.open(_file(spark, f"{log}/{last}")[1])
+            try:
+                return int(last), text.readUTF()
+            finally:
+                text.close()
+        except Py4JJavaError:  # another writer is just filling it in
+            if wait is None:
+                raise
+            time.sleep(wait)
+
+
+def _file(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def snapshot_id(spark: SparkSession) -> str:
     """A new id, sortable by time and unique across writers."""
     now = spark.sql("select unix_micros(current_timestamp())").first()[0]

@@ -9,7 +9,7 @@ from tabflow.plans.monitoring import log_batch_metrics_to_run
 from tabflow.plans.runs import recorded
 from tabflow.session import job_dir
 from tabflow.sources.metric_log import read_log
-from tabflow.sources.tables import table_state
+from tabflow.sources.tables import current_table, table_state
 
 FAMILY = "logistic_regression"
 
@@ -36,7 +36,7 @@ def test_training_twice_gives_two_versions_and_leaves_the_first_model(spark, sf0
     assert scores(first.run_uuid) == first_scores
 
     name = FAMILY
-    versions = {r.run_id: r for r in models.current_registry(spark, sf0001).where(F.col("name") == name).collect()}
+    versions = {r.run_id: r for r in current_table(spark, sf0001, "model_versions").where(F.col("name") == name).collect()}
     assert versions[new[1].run_uuid].version == versions[new[0].run_uuid].version + 1
     assert [r.run_id for r in versions.values() if r.current_stage == "Production"] == [new[1].run_uuid]
     assert models.newest_training_runs(spark, sf0001)[FAMILY] == new[1].run_uuid
@@ -56,7 +56,7 @@ def test_search_points_are_nested_runs(spark, sf0001):
     children = recorded(spark, sf0001, "tags").where((F.col("key") == "mlflow.parentRunId") & (F.col("value") == search.run_uuid))
     points = children.select("run_uuid").join(recorded(spark, sf0001, "metrics"), "run_uuid").where("key = 'mean_cv_auc'").collect()
     assert sorted(r.value for r in points) == sorted(r.mean_cv_auc for r in out)
-    assert models.current_registry(spark, sf0001).where(F.col("run_id") == search.run_uuid).count() == 1
+    assert current_table(spark, sf0001, "model_versions").where(F.col("run_id") == search.run_uuid).count() == 1
 
 
 def test_monitoring_points_are_added_once(spark, sf0001):
@@ -100,7 +100,7 @@ def test_recorded_run_is_read_back(spark, sf0001):
 
 def test_retraining_promotes_only_what_passes(spark, sf0001):
     def stages():
-        rows = models.current_registry(spark, sf0001).where(F.col("name") == FAMILY).collect()
+        rows = current_table(spark, sf0001, "model_versions").where(F.col("name") == FAMILY).collect()
         return {r.version: r.current_stage for r in rows}
 
     first, second = sorted(models.retrain_and_promote(spark, sf0001, families=[FAMILY]).collect(), key=lambda r: r.training)
