@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.storage import stored, without
+from tabflow.llm.storage import free_name, stored, without
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: A hash with over this share of all rows has its texts compared in SPREAD parts first.
@@ -68,10 +68,15 @@ def duplicate_groups(docs: DataFrame, hashed: Callable[[Column], Column] = conte
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts and all its columns."""
-    groups = stored(duplicate_groups(docs).where("group_size > 1"), "copies").withColumnRenamed("text_sha256", "text_key")
-    keys = ["doc_id", "text_key"]
-    dropped = groups.where("not kept").select(*keys).distinct()
+    """``docs`` with one row of each group of equal texts and all its columns.
+
+    The row that :func:`duplicate_groups` keeps stays.  Of rows that repeat a doc_id and its
+    text, one stays, whatever their other columns hold.
+    """
+    key = free_name(docs, "text_key")
+    groups = duplicate_groups(docs).where("group_size > 1").select("doc_id", "kept", F.unhex("text_sha256").alias(key))
+    groups, keys = stored(groups, "copies"), ["doc_id", key]
+    dropped = stored(groups.where("not kept").select(*keys).distinct(), "dropped-rows")
     repeated = stored(groups.where("kept").groupBy(*keys).count().where("count > 1").select(*keys), "repeated-rows")
-    keyed = docs.withColumn("text_key", F.sha2(normalised(F.col("text")), 256))
+    keyed = docs.withColumn(key, F.unhex(F.sha2(normalised(F.col("text")), 256)))
     return without(keyed, dropped, repeated, keys).select(*docs.columns)

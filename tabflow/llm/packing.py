@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tabflow.llm.storage import free_name
+
 END_OF_DOCUMENT = 1
 #: Pieces of one length are ranked in so many separate groups.
 SPREAD = 256
@@ -182,8 +184,9 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     from offset 0 without gaps.  Repeated rows are packed as often as given; an empty
     table gives an empty result.
     """
-    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SPREAD))
-    groups = pieces.groupBy("length", part.alias("part")).count()
+    part, own, earlier, place_name = (free_name(pieces, n) for n in ("part", "own", "earlier", "place"))
+    split = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SPREAD))
+    groups = pieces.groupBy("length", split.alias(part)).count()
     counts = {r["length"]: r["n"] for r in groups.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     runs = best_fit(counts, capacity)
     keys = runs[:, 0] << 44 | runs[:, 1]
@@ -196,12 +199,12 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
             {"sequence_id": run[:, 2] + nth // run[:, 3], "offset": run[:, 4] + nth % run[:, 3] * length.to_numpy()}
         )
 
-    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = groups.select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
-    own = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece"))
-    ranked = pieces.withColumn("part", part).withColumn("own", own).join(starts, ["length", "part"])
-    placed = ranked.withColumn("place", place("length", F.col("earlier") + F.col("own") - 1))
-    return placed.select(*pieces.columns, "place.*")
+    before = Window.partitionBy("length").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = groups.select("length", part, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(earlier))
+    number = F.row_number().over(Window.partitionBy("length", part).orderBy("doc_id", "piece"))
+    ranked = pieces.withColumn(part, split).withColumn(own, number).join(starts, ["length", part])
+    placed = ranked.withColumn(place_name, place("length", F.col(earlier) + F.col(own) - 1))
+    return placed.select(*pieces.columns, f"{place_name}.*")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

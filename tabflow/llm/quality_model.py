@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.llm.storage import free_name
+
 WORD_BUCKETS = 1024
 _BYTES = np.arange(256)
 #: Byte values whose share of the text is a feature.
@@ -164,8 +166,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, most_rows: int = 20_
     return fit(x, rows["y"].to_numpy(np.float32))
 
 
-def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """All columns of ``docs`` and ``quality_score``, from 0 to 1; null texts count as empty."""
+def score_quality(docs: DataFrame, model: FactorisationMachine, column: str = "quality_score") -> DataFrame:
+    """All columns of ``docs`` and the score, from 0 to 1, in ``column``; null texts count as empty."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -177,7 +179,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
                 out.append(model.scores(block))
             yield pd.Series(np.concatenate(out), dtype="float64")
 
-    return docs.withColumn("quality_score", score("text"))
+    return docs.withColumn(column, score("text"))
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, least: float = 0.7, most_rows: int = 20_000) -> DataFrame:
@@ -196,5 +198,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame, least: float = 0.7, mos
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.7, most_rows: int = 20_000) -> DataFrame:
-    """``docs`` without the documents that score below ``least``, columns unchanged."""
-    return score_quality(docs, train_quality_model(docs, labels, most_rows)).where(F.col("quality_score") >= least).select(*docs.columns)
+    """``docs`` without the documents that score below ``least``, columns unchanged.
+
+    Null texts are scored like empty ones and repeated rows alike.
+    """
+    score = free_name(docs, "quality_score")
+    return score_quality(docs, train_quality_model(docs, labels, most_rows), score).where(F.col(score) >= least).select(*docs.columns)

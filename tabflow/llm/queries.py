@@ -56,13 +56,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_documents(read(spark, tables_dir, "documents"))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", tokens: bool = False) -> DataFrame:
     """Placement of the pieces of ``docs``, with a checksum of each piece's token ids.
 
-    The tokenizer's file lies in the folder that TOKENIZER_DIR names.
+    The tokenizer's file lies in the folder that TOKENIZER_DIR names.  With ``tokens`` the ids
+    themselves are returned too, as ``packing.sequences`` needs them to build the sequences.
     """
     pieces = packing.tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], tokenizer))
-    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), *["tokens"] * tokens)
     return packing.pack(stored(checked, "pieces"))
 
 

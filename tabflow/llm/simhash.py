@@ -250,6 +250,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     groups = stored(near_duplicate_groups(docs, shingle_words, max_bits), "near-duplicates")
     own = F.col("doc_id").eqNullSafe(F.col("component_id"))
     members = groups.groupBy("doc_id").agg(F.max(own).alias("stays"), F.count(F.lit(1)).alias("n"))
-    dropped = members.where("not stays").select("doc_id")
+    dropped = stored(members.where("not stays").select("doc_id"), "dropped-ids")
     repeated = stored(members.where("stays and n > 1").select("doc_id"), "repeated-ids")
     return without(docs, dropped, repeated, ["doc_id"])

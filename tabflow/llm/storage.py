@@ -63,14 +63,24 @@ def key_filter(keys: DataFrame) -> Callable[..., Column]:
     return lambda *columns: may_match(F.xxhash64(*columns))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def without(docs: DataFrame, dropped: DataFrame, repeated: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``docs`` without the keys in ``dropped``, and one row only of each key in ``repeated``.
 
-    Both tables hold distinct keys.  Repeated keys are rare, so only their rows are
-    brought together.
+    Both are stored tables of distinct keys.  Rows that a filter of all these keys rules out
+    stay where they are; only the others are joined, so most documents are never shuffled.
     """
-    left = docs.join(dropped, same(docs, dropped, keys), "left_anti")
-    if repeated.isEmpty():
-        return left
-    once = left.join(repeated, same(left, repeated, keys), "left_anti")
-    return once.union(left.join(repeated, same(left, repeated, keys), "left_semi").dropDuplicates(list(keys)))
+    may_match = key_filter(dropped.select(*keys).union(repeated.select(*keys)))(*keys)
+    doubtful = docs.where(may_match)
+    left = doubtful.join(dropped, same(doubtful, dropped, keys), "left_anti")
+    if not repeated.isEmpty():
+        once = left.join(repeated, same(left, repeated, keys), "left_anti")
+        left = once.union(left.join(repeated, same(left, repeated, keys), "left_semi").dropDuplicates(list(keys)))
+    return docs.where(~may_match).union(left)
