@@ -37,8 +37,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each tokenised piece in the training sequences."""
-    return queries.pack_documents(docs)
+    """The token ids of each document's pieces and their places in the training sequences."""
+    return queries.pack_documents(docs, tokens=True)
 
 
 STAGES = [
