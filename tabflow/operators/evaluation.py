@@ -9,6 +9,7 @@ table, whose size is bounded by the number of distinct scores, not by rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isfinite
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -248,8 +249,8 @@ def batch_metrics(df: DataFrame, group: Sequence[str], order: Sequence[str], tim
 _MOMENTS = "a string, b string, n double, sa double, sb double, saa double, sbb double, sab double"
 
 
-def _partial_moments(columns: list[str]):
-    """Per Arrow batch: pairwise-complete counts and sums for every pair a <= b."""
+def _partial_moments(columns: list[str], centre: list[float]):
+    """Per Arrow batch: pairwise-complete counts and sums of values less ``centre``, for every pair a <= b."""
     import numpy as np
     import pandas as pd
 
@@ -258,7 +259,7 @@ def _partial_moments(columns: list[str]):
 
     def run(batches):
         for pdf in batches:
-            x = pdf[columns].to_numpy(dtype="float64", na_value=np.nan)
+            x = pdf[columns].to_numpy(dtype="float64", na_value=np.nan) - centre
             m = (~np.isnan(x)).astype("float64")
             x0 = np.where(m > 0, x, 0.0)
             n = m.T @ m
@@ -278,6 +279,8 @@ def _partial_moments(columns: list[str]):
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are present.
 
+    A first pass finds the column means, which are taken off before anything is multiplied, so
+    a column whose spread is small next to its mean keeps its digits.
     Each task reduces its rows to pairwise-complete counts and sums (matrix
     products over a presence mask, in NumPy inside ``mapInPandas``), so the shuffle
     carries one small row per column pair and task; one aggregation adds them up.
@@ -286,7 +289,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     cols = list(columns)
     data = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    sums = data.mapInPandas(_partial_moments(cols), _MOMENTS).groupBy("a", "b").agg(
+    present = [F.avg(F.when(~F.isnan(c), F.col(c))).alias(c) for c in cols]
+    centre = [m if m is not None and isfinite(m) else 0.0 for m in data.agg(*present).first()] if cols else []
+    sums = data.mapInPandas(_partial_moments(cols, centre), _MOMENTS).groupBy("a", "b").agg(
         *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")]
     )
     n = F.col("n")

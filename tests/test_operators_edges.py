@@ -203,3 +203,11 @@ def test_metric_log_lines_read_back(spark, sf0001, tmp_path):
     got = rows((r.series, r.batch_id, r.roc_auc, r.f1) for r in back.collect())
     assert got == want
     assert read_log_files(spark, str(tmp_path / "absent" / "*.jsonl")).count() == 0
+
+
+def test_correlation_of_a_small_spread_around_a_large_mean(spark):
+    rows = [(1e7 + i / 100, 5.0 * i, 0.1, None if i % 3 else 1e7 - i / 100) for i in range(101)]
+    df = spark.createDataFrame(rows, "a double, b double, same double, some double")
+    cells = {(r.col_a, r.col_b): r.corr for r in ev.correlation_matrix(df, ["a", "b", "same", "some"]).collect()}
+    assert cells["a", "a"] == 1.0 and abs(cells["a", "b"] - 1.0) < 1e-6 and abs(cells["some", "a"] + 1.0) < 1e-6
+    assert cells["same", "same"] is None and cells["a", "same"] is None
