@@ -336,28 +336,99 @@ def test_network_learns_from_every_position(spark):
     assert np.mean([r.mean_log_probability for r in rows]) > -1
 
 
-def test_network_probabilities_sum_to_one():
-    network = pseudo_likelihood.WindowNetwork.start()
-    near = np.random.default_rng(1).integers(0, 256, (1, 4)).repeat(255, axis=0)
-    assert np.exp(network.log_probabilities(near, np.arange(1, 256))).sum() == pytest.approx(1, abs=1e-4)
-    n = 1 << 18
-    known = pseudo_likelihood.Vocabulary.of(np.arange(n) * 7 - n, np.arange(n) % 50 + 2, 1000)
-    within = np.bincount(known.classes, np.exp(known.within), 256)
-    within[-1] += 1000 * np.exp(known.once)
-    assert np.allclose(within[1:], 1, atol=1e-3)
-
-
-def test_every_word_has_its_own_count(spark):
+def _small_vocabulary() -> pseudo_likelihood.Vocabulary:
+    """Made up: 3,000 listed words and 500 rare ones, some spelled alike."""
+    rare = np.bincount(np.arange(500) % 40, minlength=40)
+    return pseudo_likelihood.Vocabulary.of(np.arange(3000) * 7 - 9000, 1 + 100_000 // np.arange(1, 3001), 700, rare)
+
+
+def test_word_probabilities_sum_to_one_in_any_surroundings():
+    known = _small_vocabulary()
+    network = pseudo_likelihood.WindowNetwork(known.shares)
+    rng = np.random.default_rng(1)
+    for part in network.outputs:
+        part[:] = rng.normal(0, 1, part.shape)
+    spellings = np.flatnonzero(known.shares).astype(np.uint16)  # no word has any other
+    around = np.full((len(spellings), 5), 77, np.uint16)
+    around[:, 2] = spellings
+    found = np.exp(network.log_probabilities(around.ravel(), np.arange(len(spellings)) * 5 + 2))
+    assert found.sum() == pytest.approx(1, abs=1e-3)
+    within = np.bincount(known.spellings, np.exp(known.within), len(known.shares))
+    within[known.rare_from :] += np.exp(known.rare_within) * np.bincount(np.arange(500) % 40)
+    assert np.allclose(within[known.shares > 0], 1, atol=1e-3)
+
+
+def test_document_score_equals_plain_calculation():
+    known = _small_vocabulary()
+    network = pseudo_likelihood.WindowNetwork(known.shares)
+    rng = np.random.default_rng(2)
+    for part in [*network.outputs, *network.scales]:
+        part[:] = rng.normal(0, 1, part.shape)
+    text = known.spellings[rng.integers(0, 3000, 50)]
+    row, at = pseudo_likelihood._joined([text.tobytes()])
+    space, total = pseudo_likelihood.SPACE, 0.0
+    padded = [space, space, *text.tolist(), space, space]
+    for i, own in enumerate(text.tolist()):
+        near = [padded[i + 2 + shift] // 32 + n * 1025 for n, shift in enumerate((-2, -1, 1, 2))]
+        hidden, begun = np.tanh(sum(network.inputs[c].astype(float) for c in near)), 0
+        for level, symbol in enumerate((own // 1024, own // 32 % 32, own % 32)):
+            if level:
+                hidden = hidden * network.scales[level - 1][begun % 32]
+            alike = known.shares.reshape(32**level, 32, -1)[begun].sum(axis=1)
+            weights = alike * np.exp(hidden @ network.outputs[level])
+            total += np.log(weights[symbol] / weights.sum())
+            begun = begun * 32 + symbol
+    assert network.log_probabilities(row, at).sum() == pytest.approx(total, rel=1e-4)
+
+
+def test_training_step_follows_the_slope():
+    """A step moves every kind of parameter against its slope, measured by small changes."""
+    known = _small_vocabulary()
+    rng = np.random.default_rng(3)
+    row, at = pseudo_likelihood._joined([known.spellings[rng.integers(0, 3000, 300)].tobytes()])
+    network = pseudo_likelihood.WindowNetwork(known.shares)
+    for part in network.outputs:
+        part[:] = rng.normal(0, 0.5, part.shape)
+    start, slopes = network.flat(), {}
+
+    class Recorder(pseudo_likelihood.Trainer):
+        def move(self, part, slope, rows=slice(None)):
+            whole = np.zeros_like(part)
+            whole[rows] = slope
+            slopes[id(part)] = whole
+
+    Recorder(network).step(row, at)
+    slope = np.concatenate([slopes[id(p)].ravel() for p in network.parts()])
+    way = np.sign(slope) * np.float32(1e-3)
+    losses = []
+    for sign in (1, -1):
+        network.set_flat(start + sign * way)
+        losses.append(-network.log_probabilities(row, at).mean())
+    assert (losses[0] - losses[1]) / 2e-3 == pytest.approx(np.abs(slope).sum(), rel=0.02)
+
+
+def test_every_word_has_its_own_count_and_unrelated_words_differ(spark):
     # Made up: more distinct words than 18 bits can tell apart, each as often as its number says.
     texts = [" ".join(f"w{i}" for i in range(start, start + 3000) for _ in range(1 + i % 3)) for start in range(0, 300_000, 3000)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    counts = pseudo_likelihood.word_counts(docs).groupBy("n").count().collect()
+    keyed = pseudo_likelihood.with_keys(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    counts = pseudo_likelihood.word_counts(keyed).groupBy("n").count().collect()
     assert {r.n: r["count"] for r in counts} == {1: 100_000, 2: 100_000, 3: 100_000}
-    known = pseudo_likelihood.read_vocabulary(docs)
-    assert len(known.words) == 200_000
+    known = pseudo_likelihood.read_vocabulary(keyed)
+    assert len(known.words) == 300_000
     keys = pseudo_likelihood.word_keys()
-    (_, once), (_, thrice) = known.look_up(keys.of("w0")), known.look_up(keys.of("w299999"))
-    assert once == known.once and thrice != once
+    spellings, within = known.look_up(keys.of("w2 w5 w8 w11 w0"))
+    assert len(set(spellings.tolist())) > 3 and within[4] < within[0]
+
+
+def test_rare_words_are_spelled_by_their_keys(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "MOST_LISTED", 64)
+    texts = ["the cat sat " * 50 + " ".join(f"r{i}" for i in range(n, n + 40)) for n in range(0, 400, 40)]
+    keyed = pseudo_likelihood.with_keys(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    known = pseudo_likelihood.read_vocabulary(keyed)
+    assert len(known.words) == 3 and known.shares.sum() == pytest.approx(1)
+    assert known.shares[known.rare_from :].sum() == pytest.approx(400 / 1900)
+    spellings, _ = known.look_up(pseudo_likelihood.word_keys().of("r1 r2 r3 never"))
+    assert (spellings >= known.rare_from).all() and len(set(spellings.tolist())) > 2
 
 
 def test_chat_round_trip(spark):
