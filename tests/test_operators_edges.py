@@ -146,6 +146,31 @@ def test_rolling_window_needs_all_values(spark):
     assert got == [None, 1.5, None, None, 4.5, 5.5]
 
 
+@pytest.mark.parametrize("window", [3, 7, 25])
+def test_rolling_means_and_drift_of_a_long_series_match_a_plain_calculation(spark, monkeypatch, window):
+    monkeypatch.setattr(mon, "PIECE", 10)
+    values = [None if i % 31 == 5 else float(i * i % 17) for i in range(95)]
+    rows = _series(spark, values)
+    got = [r.roc_auc_rolling for r in mon.rolling_metrics(rows, window).orderBy("line_no").collect()]
+    spans = [values[max(i + 1 - window, 0) : i + 1] for i in range(95)]
+    want = [None if len(span) < window or None in span else sum(span) / window for span in spans]
+    assert got == [w if w is None else pytest.approx(w) for w in want]
+    drift = {r.metric: r for r in mon.metric_drift(rows, window).collect()}["roc_auc"]
+    first, last = ([v for v in part if v is not None] for part in (values[:window], values[-window:]))
+    assert drift.n_batches == 95 and drift.baseline_mean == pytest.approx(sum(first) / len(first))
+    assert drift.recent_mean == pytest.approx(sum(last) / len(last))
+
+
+def test_metric_log_lines_carry_utc_in_any_session_zone(spark):
+    batch = spark.sql("select 0.5 roc_auc, 0.5 precision, 0.5 recall, 0.5 f1, 'm' model_name, 1L batch_id, timestamp_seconds(86400) last_at")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert "1970-01-02T00:00:00" in mon.metric_log_lines(batch).first().line
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_drift_cases(spark):
     assert mon.metric_drift(_series(spark, [])).count() == 0
     ten = {r.metric: r for r in mon.metric_drift(_series(spark, [float(i) for i in range(10)])).collect()}
@@ -193,6 +218,7 @@ def test_metric_log_lines_read_back(spark, sf0001, tmp_path):
     jobs.write_metric_log_lines(spark, sf0001, log_dir=log_dir)
     back = read_log(spark, log_dir)
     assert spark.read.text(log_dir).count() == lines.count()
+    assert len(list((tmp_path / "log").rglob("part-*.txt"))) == 1  # the second write had nothing new
     assert back.count() == lines.count()
     from tabflow.plans.predictions import batch_metrics
 
