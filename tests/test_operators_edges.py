@@ -231,6 +231,23 @@ def test_metric_log_lines_read_back(spark, sf0001, tmp_path):
     assert read_log_files(spark, str(tmp_path / "absent" / "*.jsonl")).count() == 0
 
 
+def test_large_log_files_are_read_in_parts_with_whole_line_numbers(spark, tmp_path):
+    from tabflow.sources.metric_log import read_log_files
+
+    for name, n in (("a", 900), ("b", 40)):
+        lines = ['{"timestamp": "2024-01-01T00:00:00", "f1": %d.5}' % i if i % 7 else "" for i in range(n)]
+        (tmp_path / f"{name}.jsonl").write_text("\n".join(lines) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+        rows = read_log_files(spark, str(tmp_path / "*.jsonl")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(rows) == sum(1 for n in (900, 40) for i in range(n) if i % 7)
+    assert all(r.f1 == r.line_no + 0.5 for r in rows)
+
+
 def test_correlation_of_a_small_spread_around_a_large_mean(spark):
     rows = [(1e7 + i / 100, 5.0 * i, 0.1, None if i % 3 else 1e7 - i / 100) for i in range(101)]
     df = spark.createDataFrame(rows, "a double, b double, same double, some double")
