@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,24 +77,30 @@ def stratified_folds(df: DataFrame, key: str = "customerID", label: str = "churn
 def bootstrap_sample(df: DataFrame, n: int = 100, key: str = "customerID", seed: int = 42) -> DataFrame:
     """Exactly ``n`` rows drawn uniformly with replacement: ``sample_id`` and the drawn row.
 
-    Rows are numbered in hash order; draw i picks row floor(u_i * N) with u_i a keyed
-    uniform.
+    In hash order, draw i picks row floor(u_i * N) with u_i a keyed uniform.  The rows of
+    65,536 ordered hash buckets are counted, which tells the bucket of every draw; only
+    rows of buckets that were drawn are put in order, each bucket by itself.
     """
-    total = df.count()
-    if total == 0:
+    keyed = df.withColumn("__h", seeded_hash(seed, key)).withColumn("__b", F.shiftright("__h", 64 - _BUCKET_BITS))
+    counts = sorted((r[0], r[1]) for r in keyed.groupBy("__b").agg(F.count(F.lit(1))).collect())
+    if not counts:
         raise ValueError("cannot sample from an empty table")
-    numbered = row_numbers(
-        df.withColumn("__h", seeded_hash(seed, key)), order=["__h", key], out="__row"
-    ).drop("__h")
-    spark = df.sparkSession
-    draws = spark.range(n).select(
-        F.col("id").alias("sample_id"),
-        F.least(
-            F.floor(unit_hash(seed, F.lit("draw"), F.col("id")) * F.lit(total)).cast("long"),
-            F.lit(total - 1),
-        ).alias("__row"),
+    buckets, sizes = (np.array(c, np.int64) for c in zip(*counts))
+    ends = np.cumsum(sizes)
+    total = int(ends[-1])
+
+    @F.pandas_udf("bucket long, place long")
+    def locate(row: pd.Series) -> pd.DataFrame:
+        at = np.searchsorted(ends, row, side="right")
+        return pd.DataFrame({"bucket": buckets[at], "place": row - (ends - sizes)[at]})
+
+    picked = F.least(F.floor(unit_hash(seed, F.lit("draw"), F.col("id")) * F.lit(total)).cast("long"), F.lit(total - 1))
+    draws = df.sparkSession.range(n).select(F.col("id").alias("sample_id"), locate(picked).alias("__at")).select(
+        "sample_id", F.col("__at.bucket").alias("__b"), F.col("__at.place").alias("__place")
     )
-    return draws.join(numbered, on="__row", how="inner").drop("__row")
+    drawn = keyed.join(draws.select("__b").distinct(), "__b", "left_semi")
+    place = F.row_number().over(Window.partitionBy("__b").orderBy("__h", key)) - 1
+    return draws.join(drawn.withColumn("__place", place.cast("long")), ["__b", "__place"]).drop("__b", "__place", "__h")
 
 
 def jitter(df: DataFrame, scales: dict[str, float | None], key: str = "sample_id", seed: int = 42,

@@ -75,6 +75,18 @@ def test_bootstrap_exact_size_and_repeatable(spark):
     assert ra == sorted((r.sample_id, r.customerID) for r in b.collect())
 
 
+def test_bootstrap_draws_equal_places_in_a_full_sort(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_BUCKET_BITS", 5)  # about 30 rows in each bucket
+    df = spark.range(1000).select(F.concat(F.lit("c"), "id").alias("customerID"))
+    ordered = [r[0] for r in df.orderBy(sampling.seeded_hash(7, "customerID"), "customerID").collect()]
+    place = F.floor(sampling.unit_hash(7, F.lit("draw"), F.col("id")) * 1000).cast("long")
+    want = {r[0]: ordered[r[1]] for r in spark.range(300).select("id", place).collect()}
+    got = sampling.bootstrap_sample(df, n=300, seed=7).collect()
+    assert len(got) == 300 and {r.sample_id: r.customerID for r in got} == want
+    with pytest.raises(ValueError):
+        sampling.bootstrap_sample(df.limit(0))
+
+
 def test_jitter_noise_scale(spark):
     df = spark.range(4000).select(F.col("id").alias("sample_id"), F.lit(0.0).alias("x"))
     out = sampling.jitter(df, {"x": 10.0}).agg(F.avg("x").alias("m"), F.stddev_samp("x").alias("s")).first()
