@@ -8,7 +8,8 @@ committed, so a restart resumes after the last one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +31,27 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder)
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, unless the session names a store.
+
+    Spark's default store holds all state in memory, where keys that are never forgotten,
+    such as answered request ids, would pile up.  A query restarted from a checkpoint goes
+    on with the store it began with.
+    """
+    before = spark.conf.get(_STATE_STORE)
+    if before.endswith(".HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_STORE, f"{_STATE_PACKAGE}.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
 def run_until_done(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                    output_mode: str = "append", timeout_s: float | None = None) -> StreamingQuery:
     """Process everything available now through ``handler`` and stop.
@@ -39,13 +61,14 @@ def run_until_done(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     With ``timeout_s``, a query that takes longer is stopped and TimeoutError raised, so
     that no caller reads a partial result.
     """
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_on_disk(stream.sparkSession):
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(handler)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     if timeout_s is None:
         query.awaitTermination()
     elif not query.awaitTermination(timeout_s):

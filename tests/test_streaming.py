@@ -21,6 +21,20 @@ def test_upsert_stream_equals_ingest_and_restart_is_harmless(spark, sf001):
     assert quarantine.count() == customers.clean.quarantine(customers.raw_subscribers(spark, sf001)).count()
 
 
+def test_each_key_is_kept_once_over_restarts_in_a_store_on_disk(spark, tmp_path):
+    from tabflow.streaming.sinks import read_batches, run_until_done, write_batch
+
+    store = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    for start in (0, 500, 900):
+        spark.range(start, start + 1000).write.mode("append").parquet(str(tmp_path / "ids"))
+        ids = spark.readStream.schema("id long").parquet(str(tmp_path / "ids")).dropDuplicates(["id"])
+        run_until_done(ids, lambda batch, n: write_batch(batch, str(tmp_path / "out"), n) and None, str(tmp_path / "log"))
+    out = read_batches(spark, str(tmp_path / "out"), "id long")
+    assert out.count() == out.distinct().count() == 1900
+    assert list((tmp_path / "log" / "state").rglob("*.zip")) or list((tmp_path / "log" / "state").rglob("*.sst"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == store
+
+
 def test_registry_stream_equals_batch(spark, sf001):
     state = tempfile.mkdtemp(prefix="tabflow-stream-")
     _same(jobs.stream_registry_updates(spark, sf001, state), registry.transition_stage(spark, sf001))
