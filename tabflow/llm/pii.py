@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,15 @@ from pyspark.sql import functions as F
 CONTEXT = 40
 #: No pattern matches fewer characters.
 SHORTEST = 4
+#: So many matches are gathered at a time, so that a text with very many is not copied for each.
+BLOCK = 256
+#: Length of an account code (IBAN) by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
 
 
 def luhn(digits: Column) -> Column:
@@ -52,6 +63,18 @@ def mod97(code: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(turned)), F.lit(0), step) == 1
 
 
+def _iban_pattern() -> str:
+    """Account codes of each country's length, in groups of four that spaces may part."""
+
+    def of_length(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}"
+
+    codes = "|".join(of_length(*item) for item in IBAN_LENGTHS.items())
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{codes})\b"
+
+
 def _digits(span: Column) -> Column:
     return F.regexp_replace(span, "[^0-9]", "")
 
@@ -104,7 +127,7 @@ BASE = (
 ADDED = (
     Kind(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         lambda span: mod97(F.replace(span, F.lit(" "), F.lit(""))),
         0.8,
         r"iban|account|konto|cuenta|compte",
@@ -171,16 +194,46 @@ def _spans(text: Column, kind_no: int, kind: Kind, base: bool) -> Column:
         passes = kind.check(span) if base else kind.check(span) & (score >= LEAST_SCORE)
         more = F.when(passes, F.concat(state["spans"], F.array(one))).otherwise(state["spans"])
         tail = F.substring(F.concat(before, span), -CONTEXT, CONTEXT)
-        return F.struct(end.alias("position"), tail.alias("tail"), more.cast(SPAN).alias("spans"))
+        return F.struct(end.alias("position"), tail.alias("tail"), more.alias("spans"))
 
     none = F.array().cast(SPAN)
-    first = F.struct(F.lit(0).cast("long").alias("position"), F.lit("").alias("tail"), none.alias("spans"))
+
+    def spans_of(every: Column) -> Column:
+        """The confirmed ones of all matches, gathered block by block."""
+
+        def add_block(state: Column, start: Column) -> Column:
+            begin = F.struct(state["position"].alias("position"), state["tail"].alias("tail"), none.alias("spans"))
+
+            def finish(block: Column) -> Column:
+                blocks = F.concat(state["blocks"], F.array(block["spans"]))
+                return F.struct(block["position"].alias("position"), block["tail"].alias("tail"), blocks.alias("blocks"))
+
+            return F.aggregate(F.slice(every, start, F.lit(BLOCK)), begin, add, finish)
+
+        begin = F.struct(F.lit(0).cast("long").alias("position"), F.lit("").alias("tail"), F.array().cast(f"array<{SPAN}>").alias("blocks"))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(BLOCK))
+        return F.aggregate(starts, begin, add_block, lambda state: F.flatten(state["blocks"]))
+
     # As the one element of an array, the matches are worked out once and used many times.
-    spans = F.aggregate(F.transform(F.array(matches), with_context)[0], first, add, lambda state: state["spans"])
+    spans = F.transform(F.transform(F.array(matches), with_context), spans_of)[0]
     may_match = F.contains(text, F.lit(kind.needs)) & text.rlike(kind.pattern) if kind.needs else text.rlike(kind.pattern)
     return F.when(may_match, spans).otherwise(none)
 
 
+def _overlaps(span: Column, others: Column) -> Column:
+    """Whether ``span`` overlaps one of ``others``, which are in order and apart from each other.
+
+    Only the last one that starts before the span's end can reach into it; halving steps find it.
+    """
+
+    def step(before: Column, size: Column) -> Column:
+        return F.when(F.get(others, before + size - 1)["start"] < span["end"], before + size).otherwise(before)
+
+    steps = F.array(*[F.lit(2**i) for i in range(30, -1, -1)])
+    last = F.aggregate(steps, F.lit(0), step, lambda before: F.get(others, before - 1)["end"])
+    return (F.size(others) > 0) & F.coalesce(last > span["start"], F.lit(False))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, base, spans) of every row: arrays of (kind, start, end, score).
 
@@ -192,14 +245,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select(
         "doc_id", *[_spans(text, i, kind, i < len(BASE)).alias(f"k{i}") for i, kind in enumerate(kinds)]
-    ).select(
-        "doc_id",
-        F.array_sort(F.concat(*[f"k{i}" for i in range(len(BASE))])).alias("base"),
-        F.concat(*[f"k{i}" for i in range(len(BASE), len(kinds))]).alias("added"),
-    )
-    apart = F.filter(
-        "added", lambda x: ~F.exists("base", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
     )
+    base = [f"k{i}" for i in range(len(BASE))]
+    added = F.concat(*[f"k{i}" for i in range(len(BASE), len(kinds))])
+    apart = F.filter(added, lambda x: ~reduce(or_, [_overlaps(x, F.col(k)) for k in base]))
+    found = found.select("doc_id", F.array_sort(F.concat(*base)).alias("base"), apart.alias("apart"))
     names = F.array(*[F.lit(kind.name) for kind in kinds])
 
     def named(spans: Column) -> Column:
@@ -207,7 +257,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             spans, lambda x: F.struct(F.get(names, x["kind_no"]).alias("kind"), x["start"].alias("start"), x["end"].alias("end"), x["score"].alias("score"))
         )
 
-    return found.select("doc_id", named(F.col("base")).alias("base"), named(F.array_sort(F.concat("base", apart))).alias("spans"))
+    return found.select("doc_id", named(F.col("base")).alias("base"), named(F.array_sort(F.concat("base", "apart"))).alias("spans"))
 
 
 def listed(spans: Column) -> Column:

@@ -86,6 +86,37 @@ def test_added_kinds_need_their_check_or_context(spark):
     assert got == {0: "iban", 1: "", 2: "secret", 3: "", 4: "local_phone", 5: ""}
 
 
+def test_account_codes_end_where_their_country_says(spark):
+    # Made up: example account numbers, followed by other upper-case words.
+    rows = ["AT61 1904 3002 3457 3201 EUR", "AT611904300234573201 EUR", "NO93 8601 1117 947 ABC", "AT61 1904 3002 3457 3202 EUR", "XX61 1904 3002 3457 3201"]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in pii.personal_data_report(table).collect()}
+    assert got == {0: "iban:0:24", 1: "iban:0:20", 2: "iban:0:18", 3: "", 4: ""}
+
+
+def test_very_many_matches_in_one_text(spark):
+    # Made up: numbered addresses and numbers of a reserved range, more than are gathered at a time.
+    text = " ".join(f"é user{i}@mail.org tel 212 555 {1000 + i}, visa 4111 1111 1111 1111;" for i in range(3000))
+    found = pii.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    for kind, pattern in [("email", r"user[0-9]+@mail\.org"), ("local_phone", r"212 555 [0-9]{4}"), ("card", r"4111 1111 1111 1111")]:
+        assert [(s.start, s.end) for s in found.spans if s.kind == kind] == [m.span() for m in re.finditer(pattern, text)]
+
+
+def test_added_spans_stay_apart_from_base_spans(spark):
+    # Made up: random characters around tokens and numbers of a reserved range.
+    rng = random.Random(3)
+    parts = ["212 555 1234", "a1b2c3d4e5f6a7b8c9d0e1f2a3b4", "@x.org", "4111 1111 1111 1111", "1.2.3.4", " tel ", " token ", " ", "+1 ", "-", "."]
+    rows = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 40))) for _ in range(300)]
+    seen = 0
+    for r in pii.find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect():
+        base = {(s.start, s.end) for s in r.base}
+        added = [(s.start, s.end) for s in r.spans if s.kind in {kind.name for kind in pii.ADDED}]
+        assert not any(a < d and c < b for a, b in added for c, d in base)
+        assert len(r.spans) == len(added) + len(r.base)
+        seen += len(added)
+    assert seen > 50
+
+
 def test_context_reaches_past_other_matches(spark):
     # Made up: numbers of a reserved range.
     rows = ["phone 212 555 1234 or 212 555 1235", "212 555 1234, 212 555 1235 (phone)", "phone 212 555 1234" + " " * 40 + "212 555 1235"]
