@@ -60,6 +60,8 @@ def recorded(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         out = read_table(spark, tables_dir, name)
     if path_exists(spark, added):
         out = out.unionByName(spark.read.schema(TABLES[name]).parquet(added))
+    if name == "metrics":
+        out = out.unionByName(current_table(spark, tables_dir, "monitoring_points"))
     closed = records_dir(spark, tables_dir, "closed-runs")
     if name == "runs" and path_exists(spark, closed):
         ends = spark.read.schema(CLOSED).parquet(closed).groupBy("run_uuid").agg(F.min("end_time").alias("closed_at"))
@@ -89,6 +91,19 @@ def add_records(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame
     rows.select(TABLES[name].fieldNames()).write.mode("append").parquet(records_dir(spark, tables_dir, name))
 
 
+def replace_points(spark: SparkSession, tables_dir: str, points: DataFrame) -> None:
+    """Record metric ``points`` that may change later: each takes the place of its run, key and step.
+
+    A point without a value only removes the earlier one.  Points that the metrics table holds
+    for good, for the same time, are not added.
+    """
+    entry = ["run_uuid", "key", "step"]
+    stored = recorded(spark, tables_dir, "metrics").join(
+        current_table(spark, tables_dir, "monitoring_points"), [*entry, "timestamp"], "left_anti")
+    new = points.filter(F.col("value").isNotNull()).join(stored, [*entry, "timestamp"], "left_anti").select(TABLES["metrics"].fieldNames())
+    change_table(spark, tables_dir, "monitoring_points", lambda held: held.join(points, entry, "left_anti").unionByName(new))
+
+
 def log_runs(spark: SparkSession, tables_dir: str, runs: Sequence[Run]) -> None:
     """Record runs with their params, metrics and tags; absent experiments are created."""
     names = list(dict.fromkeys(run.experiment for run in runs))

@@ -57,6 +57,7 @@ TABLES: dict[str, T.StructType] = {
     "experiments": EXPERIMENTS,
     "runs": RUNS,
     "metrics": METRICS,
+    "monitoring_points": METRICS,
     "params": PARAMS,
     "tags": TAGS,
     "model_versions": MODEL_VERSIONS,

@@ -31,6 +31,26 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder)
 
 
+def written_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the micro-batches that :func:`write_batch` completed below ``folder``, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
+
+
+def read_merged(spark: SparkSession, changes: str, merged: str, up_to: int | None = None) -> DataFrame:
+    """The last merged table below ``merged`` and the ``changes`` of the batches after it.
+
+    With ``up_to``, what batch ``up_to`` merges: its own changes and all from before it, so a
+    replayed batch reads what its first attempt read.
+    """
+    tables = [n for n in written_batches(spark, merged) if up_to is None or n < up_to]
+    last = tables[-1] if tables else -1
+    newer = [n for n in written_batches(spark, changes) if n > last and (up_to is None or n <= up_to)]
+    folders = [f"{merged}/batch_id={n}" for n in tables[-1:]] + [f"{changes}/batch_id={n}" for n in newer]
+    return spark.read.parquet(*folders)
+
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 

@@ -76,9 +76,43 @@ def test_streams_over_several_batches_equal_batch(spark, sf001, tmp_path):
                                          "model_versions"])
     monitor = jobs.stream_monitor_predictions(spark, tables, str(tmp_path / "m"), files_per_trigger=1)
     _same(monitor, predictions.batch_metrics(spark, sf001))
-    upsert = jobs.stream_upsert_subscribers(spark, tables, str(tmp_path / "u"), files_per_trigger=1)
+    upsert = jobs.stream_upsert_subscribers(spark, tables, str(tmp_path / "u"), files_per_trigger=1, merge_every=3)
     _same(upsert, customers.current_subscribers(spark, sf001))
+    merged = [int(p.name.split("=")[1]) for p in (tmp_path / "u" / "merged").iterdir()]
+    assert merged and all((n + 1) % 3 == 0 for n in merged)
+    read = {"/".join(f.split("/")[-3:-1]) for f in upsert.inputFiles()}
+    assert f"merged/batch_id={max(merged)}" in read
+    assert not any(f"changes/batch_id={n}" in read for n in range(max(merged) + 1))
     reg = jobs.stream_registry_updates(spark, tables, str(tmp_path / "r"), files_per_trigger=1)
     _same(reg, registry.transition_stage(spark, sf001))
     assert len([p for p in __import__("os").listdir(str(tmp_path / "m" / "events"))
                 if p.startswith("batch_id=")]) >= 2
+
+
+def test_late_outcomes_change_the_logged_batches(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tabflow.plans.runs import new_run_id, recorded
+    from tabflow.sources.metric_log import read_log
+    from tabflow.sources.tables import read_table
+
+    tables, state = str(tmp_path / "tables"), str(tmp_path / "m")
+    outcomes = read_table(spark, sf001, "outcomes")
+    late = F.abs(F.xxhash64("customer_id")) % 3 == 0
+    read_table(spark, sf001, "prediction_log").write.parquet(f"{tables}/prediction_log.parquet")
+    run = new_run_id()
+    spark.createDataFrame([(run, "monitoring_f1", 0.5, 0, 1)], "run_uuid string, key string, value double, step long, timestamp long").write.parquet(
+        f"{tables}/metrics.parquet")
+    seen = []
+    for part in (outcomes.where(~late | late.isNull()), outcomes.where(late)):
+        part.write.mode("append").parquet(f"{tables}/outcomes.parquet")
+        out = jobs.stream_monitor_predictions(spark, tables, state)
+        want = {(r.model_name, r.batch_id, r.last_at.isoformat(), r.f1) for r in out.where("n = 100").collect()}
+        log = read_log(spark, f"{state}/metric_log", once_per_batch=True).collect()
+        assert {(r.series, r.batch_id, r.logged_at.isoformat(), r.f1) for r in log} == want
+        points = recorded(spark, tables, "metrics").where("key like 'monitoring_f1_%'").collect()
+        assert {r.run_uuid for r in points} == {run} and len(points) == out.where("n = 100 and f1 is not null").count()
+        assert sorted(r.value for r in points) == sorted(w[3] for w in want if w[3] is not None)
+        seen.append(want)
+    assert seen[0] - seen[1]
+    _same(out, predictions.batch_metrics(spark, sf001))
