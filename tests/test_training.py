@@ -76,3 +76,8 @@ def test_split_has_exact_test_size(spark, sf001):
     split = models.split_frame(spark, sf001)
     n = split.count()
     assert split.filter("split = 'test'").count() == math.ceil(0.2 * n)
+
+
+def test_tasks_of_a_fit_do_not_grow_with_the_rows(spark):
+    df = spark.range(100).selectExpr("cast(id as string) as customerID")
+    assert training.sized_for_fitting(df, 2_000_000).rdd.getNumPartitions() <= 12
