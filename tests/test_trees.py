@@ -15,13 +15,21 @@ def test_histogram_equals_plain_sums():
     tree = trees.Tree(feature=np.array([1, 0, 0]), cut=np.array([2, 255, 255]), left=np.array([1, 1, 2]), depth=1, open=np.array([1, 2]))
     features = np.array([[3, 0], [1, 2]])
     tree.consider(features, sizes)
-    found = tree.histogram(x, np.arange(300), values)
+    histograms = trees.Histograms(sizes)
+    found = tree.histogram(histograms, histograms.combine(x), x, np.arange(300), values)
     rows = [x[1] <= 2, x[1] > 2]
     for k, v in enumerate(values):
         plain = [v[rows[node] & (x[f] == i)].sum() for node in (0, 1) for f in features[node] for i in range(sizes[f])]
         assert found[k].tolist() == plain
 
 
+def test_features_with_few_intervals_are_counted_together():
+    sizes = np.array([2, 32, 32, 32] + [2] * 26)
+    columns = trees.Histograms(sizes).columns
+    assert [i for column in columns for i in column] == list(range(30))
+    assert len(columns) <= 8
+
+
 @pytest.mark.parametrize("family", ["random_forest", "xgboost"])
 def test_small_models_rank_churners(spark, sf001, family):
     split = models.split_frame(spark, sf001)
