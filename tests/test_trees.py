@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from tabflow.operators import training, trees
 from tabflow.plans import models
@@ -39,3 +40,34 @@ def test_small_models_rank_churners(spark, sf001, family):
     higher = (churned[:, None] > stayed).mean() + (churned[:, None] == stayed).mean() / 2
     assert higher >= 0.75 and scored.probability.between(0, 1).all()
     assert sum(v for _, v in training.feature_importance(model, training.model_feature_names(model))) == pytest.approx(1.0)
+
+
+def test_boosted_trees_equal_plain_boosting(spark):
+    rng = np.random.default_rng(2)
+    x = np.stack([rng.integers(0, 9, 400), rng.integers(0, 2, 400), rng.integers(0, 5, 400)], axis=1).astype(float)
+    y = (rng.random(400) < 0.2 + 0.06 * x[:, 0] * x[:, 1]).astype(float)
+    rows = spark.createDataFrame([(Vectors.dense(v), float(label)) for v, label in zip(x, y)], ["features", "label"]).repartition(3)
+
+    def tree(held, target, depth):
+        """Predictions of a regression tree for the held rows, found by trying every split."""
+        out, best = np.full(held.sum(), target[held].mean()), None
+        for f in range(3) if depth else ():
+            for value in np.unique(x[held, f])[:-1]:
+                low = x[held, f] <= value
+                gain = low.sum() * target[held][low].mean() ** 2 + (~low).sum() * target[held][~low].mean() ** 2
+                if best is None or gain > best[0] + 1e-6:
+                    best = gain, f, value
+        if best:
+            low = x[:, best[1]] <= best[2]
+            for side in (held & low, held & ~low):
+                out[side[held]] = tree(side, target, depth - 1)
+        return out
+
+    margin = tree(np.ones(400, bool), 2 * y - 1, 2)
+    for _ in range(3):
+        margin = margin + 0.3 * tree(np.ones(400, bool), 4 * (y - 1 / (1 + np.exp(-2 * margin))), 2)
+    data = trees.binned(rows, 3)
+    model = trees.fit_boosted(data, 4, 2, 1, 0.3, 1.0, 1.0, 42)
+    found = [model.predictProbability(Vectors.dense(v))[1] for v in x]
+    assert found == pytest.approx((1 / (1 + np.exp(-2 * margin))).tolist(), abs=1e-4)
+    data.blocks.unpersist()
