@@ -59,3 +59,10 @@ def test_racing_finds_the_best_point_of_the_full_search(spark, sf0001):
     assert best.params == max(full, key=lambda t: t[1])[0]
     assert len(raced) == 12 and {t.folds for t in raced} == {1, 2, 4}
     assert -best.loss == pytest.approx(max(auc for _, auc in full))
+
+
+def test_small_folds_lie_in_one_partition(spark, sf0001):
+    train, folds = models._training_rows(spark, sf0001, 3)
+    with training.Folds(train, folds.repartition(7), 3) as encoded:
+        assert [held.rdd.getNumPartitions() for held in encoded.held] == [1, 1, 1]
+        assert sum(held.count() for held in encoded.held) == train.count()
