@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tabflow.operators import training
+from tabflow.operators.evaluation import roc_auc
 from tabflow.plans import models
 
 
@@ -66,3 +67,10 @@ def test_small_folds_lie_in_one_partition(spark, sf0001):
     with training.Folds(train, folds.repartition(7), 3) as encoded:
         assert [held.rdd.getNumPartitions() for held in encoded.held] == [1, 1, 1]
         assert sum(held.count() for held in encoded.held) == train.count()
+
+
+def test_roc_auc_is_the_same_in_any_number_of_partitions(spark):
+    scores = [(i % 2, int(i % 7 < 3), (i * 37 % 101) / 101) for i in range(400)]
+    scored = spark.createDataFrame(scores, "part int, label int, probability double")
+    one, many = (sorted(roc_auc(scored, ["part"], num_partitions=n).collect()) for n in (1, 5))
+    assert one == many and len(one) == 2
